@@ -2,61 +2,17 @@
 
 from __future__ import annotations
 
-import functools
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brewline.functions.common import as_column
 
-# Combining diacritical marks, U+0300 to U+036F, are removed after decomposition.
-_MARKS_FIRST, _MARKS_LAST = 0x0300, 0x036F
-
-
-def _strip_marks(text: str) -> str:
-    return "".join(ch for ch in text if not _MARKS_FIRST <= ord(ch) <= _MARKS_LAST)
-
+# Combining diacritical marks, removed after canonical decomposition.
+COMBINING_MARKS = r"[\x{0300}-\x{036F}]"
 
-@functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, str]:
-    """Tables derived from the Unicode database of this Python.
-
-    Returns (sources, targets, expanding): ``translate`` maps each character of
-    ``sources`` to the character at the same place in ``targets``, or deletes
-    it when ``targets`` is shorter; these are the characters whose canonical
-    decomposition, once stripped of combining marks, is at most one character.
-    ``expanding`` is a regex class of the characters whose stripped
-    decomposition is longer (Hangul syllables, voiced kana and a few more).
-    """
-    mapped: list[tuple[str, str]] = []
-    deleted: list[str] = []
-    expanding: list[int] = []
-    for cp in range(0x110000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        folded = _strip_marks(unicodedata.normalize("NFD", ch))
-        if folded == ch:
-            continue
-        if len(folded) == 1:
-            mapped.append((ch, folded))
-        elif not folded:
-            deleted.append(ch)
-        else:
-            expanding.append(cp)
-    sources = "".join(c for c, _ in mapped) + "".join(deleted)
-    targets = "".join(t for _, t in mapped)
-    ranges: list[list[int]] = []
-    for cp in expanding:
-        if ranges and ranges[-1][1] == cp - 1:
-            ranges[-1][1] = cp
-        else:
-            ranges.append([cp, cp])
-    klass = "".join(
-        f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges
-    )
-    return sources, targets, f"[{klass}]"
+# Spark ships ICU4J (it backs string collations); its static
+# Normalizer.decompose(String, boolean compat) gives NFD when compat is false.
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
 def fold_city(city: Column | str) -> Column:
@@ -64,23 +20,16 @@ def fold_city(city: Column | str) -> Column:
 
     Composed and decomposed spellings give the same key, and case and Latin
     accents do not matter: ``Montréal``, ``MONTREAL`` and ``montréal`` all give
-    ``MONTREAL``.  Nothing is trimmed; null stays null.
-
-    The common case runs as one ``translate`` with a table built from the
-    Unicode database.  Texts holding a character whose decomposition expands to
-    several characters (e.g. Hangul syllables) are decomposed by the ICU
-    normalizer that ships with Spark, called through ``reflect``.
+    ``MONTREAL``.  Other characters, spaces included, stay; nothing is trimmed;
+    null stays null.  Runs in the JVM: ``upper`` is locale-independent and
+    the decomposition is ICU's, called through the ``reflect`` SQL function.
     """
-    sources, targets, expanding = _fold_tables()
     upper = F.upper(as_column(city))
-    quick = F.translate(upper, sources, targets)
-    full = F.regexp_replace(
-        F.call_function(
-            "reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), upper, F.lit(False)
-        ),
-        f"[\\x{{{_MARKS_FIRST:X}}}-\\x{{{_MARKS_LAST:X}}}]",
-        "",
+    decomposed = F.call_function(
+        "reflect",
+        F.lit(_ICU_NORMALIZER),
+        F.lit("decompose"),
+        F.coalesce(upper, F.lit("")),
+        F.lit(False),
     )
-    return F.when(upper.isNull(), F.lit(None).cast("string")).when(
-        upper.rlike(expanding), full
-    ).otherwise(quick)
+    return F.when(upper.isNotNull(), F.regexp_replace(decomposed, COMBINING_MARKS, ""))

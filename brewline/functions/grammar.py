@@ -24,18 +24,26 @@ def matches_record(value: Column | str, pattern: str = RECORD_PATTERN) -> Column
 
 
 def record_parts(value: Column | str, pattern: str = RECORD_PATTERN, groups: int = len(RECORD_FIELDS)) -> Column:
-    """The captured groups of a grammar-valid line, as one ``array<string>``.
-
-    One ``regexp_replace`` rewrites the matched line into its groups joined by a
-    separator, and ``split`` cuts it apart, so the backtracking match runs once
-    per line instead of once per group.  Lines that already hold the separator
-    character take the slow path of one ``regexp_extract`` per group.  Only
-    meaningful where :func:`matches_record` holds; empty groups give ``''``.
+    """The captured groups of a line as one ``array<string>``, from a single regex pass.
+
+    ``regexp_replace`` rewrites a fitting line into its groups joined by a
+    separator character, and ``split`` cuts them apart.  A line that does not
+    fit comes back unchanged and so splits into a different number of parts
+    (it cannot hold the separator, or it would take the other path): use
+    :func:`parts_fit` to tell.  A line that holds the separator is tested with
+    ``rlike`` and its groups are taken one ``regexp_extract`` at a time; if it
+    does not fit, the result is null.  Empty groups give ``''``.
     """
     col = as_column(value)
     anchored = whole_text(pattern)
     packed = F.regexp_replace(col, anchored, _SEP.join(f"${i}" for i in range(1, groups + 1)))
-    return F.when(
-        F.instr(col, _SEP) > 0,
+    slow = F.when(
+        col.rlike(anchored),
         F.array(*[F.regexp_extract(col, anchored, i) for i in range(1, groups + 1)]),
-    ).otherwise(F.split(packed, _SEP, -1))
+    )
+    return F.when(F.instr(col, _SEP) > 0, slow).otherwise(F.split(packed, _SEP, -1))
+
+
+def parts_fit(parts: Column | str, groups: int = len(RECORD_FIELDS)) -> Column:
+    """True where :func:`record_parts` found a whole-line match (never null)."""
+    return F.coalesce(F.size(as_column(parts)) == F.lit(groups), F.lit(False))

@@ -35,30 +35,33 @@ def local_time_fields(
     return branches if branches is not None else F.lit(None).cast("string")
 
 
-def local_timestamp_from_fields(
+def time_parts(fields: Column | str) -> Column:
+    """The six parts of :func:`local_time_fields` output, as ``array<string>``."""
+    return F.split(as_column(fields), _FIELD_SEP, -1)
+
+
+def local_timestamp_from_parts(
+    parts: Column | str,
     fields: Column | str,
     ts: Column | str,
     country: Column | str,
     rules: SalesRules = DEFAULT_RULES,
 ) -> Column:
-    """Wall-clock ``timestamp_ntz`` from the output of :func:`local_time_fields`.
+    """Wall-clock ``timestamp_ntz`` from :func:`local_time_fields` and its :func:`time_parts`.
 
     Null unless the text fitted its notation and names a real date with a time
     of day from 00:00:00 to 23:59:59.  No time zone is involved, so the value is
     the same in every session zone, daylight-saving gaps included.
     """
-    fields, ts, country = as_column(fields), as_column(ts), as_column(country)
-    parts = F.split(fields, _FIELD_SEP, -1)
+    parts, fields, ts, country = (as_column(c) for c in (parts, fields, ts, country))
     # try_element_at: an unmatched text splits into fewer parts, which must give null.
-    year, month_text, day, hour, minute, second = (
-        F.try_element_at(parts, F.lit(i)) for i in range(1, 7)
-    )
-    year, day, hour, minute, second = (c.try_cast("int") for c in (year, day, hour, minute, second))
-    month = month_text.try_cast("int")
+    texts = [F.try_element_at(parts, F.lit(i)) for i in range(1, 7)]
+    year, day, hour, minute, second = (texts[i].try_cast("int") for i in (0, 2, 3, 4, 5))
+    month = texts[1].try_cast("int")
     for name, fmt in rules.countries.items():
         if fmt.month_names:
             names = F.create_map(*[F.lit(x) for kv in fmt.month_names.items() for x in kv])
-            month = F.when(country == F.lit(name), F.try_element_at(names, month_text)).otherwise(month)
+            month = F.when(country == F.lit(name), F.try_element_at(names, texts[1])).otherwise(month)
     in_range = (
         (year >= 1)
         & month.between(1, 12)

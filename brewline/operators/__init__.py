@@ -18,6 +18,7 @@ from brewline.operators.lookups import (
     attach_location,
     attach_weather,
     bounded_broadcast,
+    broadcast_checked,
 )
 from brewline.operators.quality import (
     add_reject_reason,
@@ -49,6 +50,7 @@ __all__ = [
     "attach_location",
     "attach_weather",
     "bounded_broadcast",
+    "broadcast_checked",
     "clean_field_rows",
     "clean_log_lines",
     "drop_promotions_without_user",

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.config import RECORD_FIELDS, RECORD_PATTERN
-from brewline.functions.grammar import matches_record, record_parts
+from brewline.functions.grammar import matches_record, parts_fit, record_parts
 from brewline.functions.text import normalize_missing, parse_long
+from brewline.operators.once import add_columns_once
 
 PROMOTION_FIELDS = ("offer", "discount")
 
@@ -31,14 +32,14 @@ def drop_record_lines(lines: DataFrame, pattern: str = RECORD_PATTERN) -> DataFr
 def split_record_fields(
     lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"), pattern: str = RECORD_PATTERN
 ) -> DataFrame:
-    """The ten named text fields of grammar-valid lines (apply after :func:`keep_record_lines`).
+    """Grammar-valid lines as their ten named text fields; other lines are dropped.
 
-    The groups are taken out in one projection and named in the next, so the
-    regex runs once per line.  ``get`` (null past the end) keeps the split safe
-    where the optimizer evaluates a pushed-down filter before the grammar test.
+    One regex pass per line both tests the grammar and takes out the groups
+    (see :func:`record_parts`), computed once per line (see
+    :func:`add_columns_once`) and then named.
     """
-    parts = lines.select(*keep, record_parts("value", pattern).alias("_fields"))
-    return parts.select(
+    parts = add_columns_once(lines.select(*keep, "value"), {"_fields": record_parts("value", pattern)})
+    return parts.filter(parts_fit("_fields")).select(
         *keep, *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(RECORD_FIELDS)]
     )
 
@@ -68,7 +69,7 @@ def drop_promotions_without_user(sales: DataFrame) -> DataFrame:
 
 def clean_log_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Grammar filter, field split, promotion normalization and promotion rule, in that order."""
-    fields = split_record_fields(keep_record_lines(lines), keep)
+    fields = split_record_fields(lines, keep)
     return drop_promotions_without_user(normalize_promotions(fields))
 
 

@@ -19,14 +19,39 @@ from brewline.config import DEFAULT_RULES, SalesRules
 from brewline.functions.prices import RATE_TYPE
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
     """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
 
-    The count reads at most ``max_rows + 1`` rows, so the check is cheap even
-    when the table turns out to be large.
+    ``bound_by`` may name a table with at least as many rows as ``dim`` (e.g.
+    the raw feed that ``dim`` is loaded from), which is cheaper to count.
     """
-    rows = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if rows <= max_rows else dim
+    return broadcast_checked({"dim": (dim, bound_by)}, max_rows)["dim"]
+
+
+def broadcast_checked(
+    dims: dict[str, tuple[DataFrame, DataFrame | None]], max_rows: int
+) -> dict[str, DataFrame]:
+    """Each table with a broadcast hint if it provably holds at most ``max_rows`` rows.
+
+    ``dims`` maps a name to (table, bound): ``bound`` is a table with at least
+    as many rows (e.g. the feed the table is deduplicated from), or None to
+    count the table itself.  One Spark job counts all bounds; a table over the
+    limit is returned without the hint, so Spark plans a shuffle join for it
+    instead of shipping it to every executor.
+    """
+    tagged = [
+        (bound if bound is not None else df).select(F.lit(name).alias("table_name"))
+        for name, (df, bound) in dims.items()
+    ]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionByName(part)
+    counted = union.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).collect()
+    sizes = {row["table_name"]: row["rows"] for row in counted}
+    return {
+        name: F.broadcast(df) if sizes.get(name, 0) <= max_rows else df
+        for name, (df, _) in dims.items()
+    }
 
 
 def attach_currency(sales: DataFrame, currencies: DataFrame) -> DataFrame:

@@ -8,28 +8,36 @@ from brewline.config import DEFAULT_RULES, SalesRules
 from brewline.functions.cities import fold_city
 from brewline.functions.encoding import one_hot
 from brewline.functions.prices import local_amount
+from brewline.operators.once import add_columns_once
 from brewline.functions.timestamps import (
     iso_local_text,
     local_date,
     local_time_fields,
-    local_timestamp_from_fields,
+    local_timestamp_from_parts,
+    time_parts,
 )
 
 
+def _assemble_local_timestamp(staged: DataFrame, rules: SalesRules) -> DataFrame:
+    parts = staged.withColumn("_time_parts", time_parts("_time_fields"))
+    local_ts = local_timestamp_from_parts("_time_parts", "_time_fields", "timestamp", "country", rules)
+    return (
+        parts.withColumn("local_ts", local_ts)
+        .withColumn("sale_date", local_date("local_ts"))
+        .drop("_time_fields", "_time_parts")
+    )
+
+
 def add_local_timestamp(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Add ``local_ts`` (timestamp_ntz) and ``sale_date`` parsed from ``timestamp`` by ``country``.
 
-    The country's notation is matched once into an intermediate column, then
-    checked and assembled in the next projection.
+    The country's notation is matched once per row into an intermediate
+    column (see :func:`add_columns_once`), then checked and assembled.
     """
-    staged = sales.withColumn("_time_fields", local_time_fields("timestamp", "country", rules))
-    return (
-        staged.withColumn(
-            "local_ts", local_timestamp_from_fields("_time_fields", "timestamp", "country", rules)
-        )
-        .withColumn("sale_date", local_date("local_ts"))
-        .drop("_time_fields")
+    staged = add_columns_once(
+        sales, {"_time_fields": local_time_fields("timestamp", "country", rules)}
     )
+    return _assemble_local_timestamp(staged, rules)
 
 
 def add_iso_timestamp(sales: DataFrame, source: str = "local_ts") -> DataFrame:
@@ -38,8 +46,8 @@ def add_iso_timestamp(sales: DataFrame, source: str = "local_ts") -> DataFrame:
 
 
 def add_amount(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``amount`` (decimal(19,2)) parsed from ``price`` by ``country``."""
-    return sales.withColumn("amount", local_amount("price", "country", rules))
+    """Add ``amount`` (decimal(19,2)) parsed from ``price`` by ``country``, once per row."""
+    return add_columns_once(sales, {"amount": local_amount("price", "country", rules)})
 
 
 def add_city_key(sales: DataFrame) -> DataFrame:
@@ -58,10 +66,19 @@ def add_size_vector(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Data
 
 
 def standardize_sales(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
-    """All row-local standardization steps, before any lookup."""
-    out = add_local_timestamp(sales, rules)
-    out = add_amount(out, rules)
-    out = add_city_key(out)
+    """All row-local standardization steps, before any lookup.
+
+    The regex-based parses (time, price) and the city fold run together in one
+    once-per-row stage; the rest are cheap column expressions.
+    """
+    staged = add_columns_once(
+        sales,
+        {
+            "_time_fields": local_time_fields("timestamp", "country", rules),
+            "amount": local_amount("price", "country", rules),
+            "city_key": fold_city("city"),
+        },
+    )
+    out = _assemble_local_timestamp(staged, rules)
     out = add_type_vector(out, rules)
     return add_size_vector(out, rules)
-

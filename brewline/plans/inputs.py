@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brewline.config import DEFAULT_RULES, SalesRules
 from brewline.operators.features import temperature_bounds
-from brewline.operators.lookups import bounded_broadcast
+from brewline.operators.lookups import broadcast_checked
 from brewline.sources.dimensions import (
     LoadedDimension,
     load_fx_rates,
@@ -18,7 +18,7 @@ from brewline.sources.dimensions import (
     read_locations,
     read_weather,
 )
-from brewline.sources.sales import read_sales_log, read_sales_raw
+from brewline.sources.sales import read_sales_log, read_sales_raw, spread_over_cores
 
 TABLES = ("sales_log", "sales_raw", "fx_rates", "weather", "currencies", "locations")
 
@@ -40,19 +40,23 @@ class SalesInputs:
         base = folder.rstrip("/")
         return cls(**{name: f"{base}/{name}.parquet" for name in TABLES})
 
-    def log(self, spark: SparkSession) -> DataFrame:
-        return read_sales_log(spark, self.sales_log)
+    def log(self, spark: SparkSession, spread: bool = True) -> DataFrame:
+        """The landed log lines; see :func:`spread_over_cores` for ``spread``."""
+        lines = read_sales_log(spark, self.sales_log)
+        return spread_over_cores(lines) if spread else lines
 
-    def raw(self, spark: SparkSession) -> DataFrame:
-        return read_sales_raw(spark, self.sales_raw)
+    def raw(self, spark: SparkSession, spread: bool = True) -> DataFrame:
+        """The structured field feed; see :func:`spread_over_cores` for ``spread``."""
+        rows = read_sales_raw(spark, self.sales_raw)
+        return spread_over_cores(rows) if spread else rows
 
 
 class Dimensions:
     """Loaded dimensions of one run, ready for the lookups.
 
     ``rates`` and ``weather`` are the loaded tables with their rejected keys.
-    Each lookup table passes its size check the first time it is asked for,
-    so a query pays only for the lookups it uses.
+    The lookup tables pass their size check, all in one job, the first time
+    one is asked for; a query without lookups runs no check.
     """
 
     def __init__(
@@ -63,21 +67,27 @@ class Dimensions:
         rules: SalesRules = DEFAULT_RULES,
     ) -> None:
         self.rules = rules
-        self.rates: LoadedDimension = load_fx_rates(read_fx_rates(spark, inputs.fx_rates, month))
-        self.weather: LoadedDimension = load_weather(read_weather(spark, inputs.weather, month))
+        raw_rates = read_fx_rates(spark, inputs.fx_rates, month)
+        raw_weather = read_weather(spark, inputs.weather, month)
+        self.rates: LoadedDimension = load_fx_rates(raw_rates)
+        self.weather: LoadedDimension = load_weather(raw_weather)
         self.bounds: DataFrame = temperature_bounds(self.weather.table, rules.empty_weather_bounds)
+        # Loading never adds rows, so each feed bounds its loaded table.
         self._tables = {
-            "currencies": read_currencies(spark, inputs.currencies),
-            "locations": read_locations(spark, inputs.locations),
-            "rates": self.rates.table,
-            "weather": self.weather.table,
+            "currencies": (read_currencies(spark, inputs.currencies), None),
+            "locations": (read_locations(spark, inputs.locations), None),
+            "rates": (self.rates.table, raw_rates),
+            "weather": (self.weather.table, raw_weather),
         }
         self._checked: dict[str, DataFrame] = {}
 
     def lookup(self, name: str) -> DataFrame:
-        """The named lookup table (currencies, locations, rates or weather), size-checked."""
-        if name not in self._checked:
-            self._checked[name] = bounded_broadcast(self._tables[name], self.rules.max_broadcast_rows)
+        """The named lookup table (currencies, locations, rates or weather), size-checked.
+
+        The first call checks all four tables in one Spark job.
+        """
+        if not self._checked:
+            self._checked = broadcast_checked(self._tables, self.rules.max_broadcast_rows)
         return self._checked[name]
 
 

@@ -23,7 +23,7 @@ FIRST_THREE_CHECKS = ("invalid_user_id", "unknown_country", "invalid_timestamp")
 
 def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed log line with its file and landing time, unchanged."""
-    return SalesInputs.in_folder(data_dir).log(spark)
+    return SalesInputs.in_folder(data_dir).log(spark, spread=False)
 
 
 def filter_regex_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def unparsed_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_named_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grammar-valid line split into its ten named text fields."""
-    return split_record_fields(keep_record_lines(SalesInputs.in_folder(data_dir).log(spark)))
+    return split_record_fields(SalesInputs.in_folder(data_dir).log(spark))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,18 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.config import DEFAULT_RULES, RECORD_FIELDS, REJECT_REASONS, SalesRules
-from brewline.functions.grammar import matches_record, record_parts
+from brewline.functions.grammar import parts_fit, record_parts
 from brewline.functions.prices import converted_price
 from brewline.functions.records import key_value_record
 from brewline.functions.timestamps import iso_local_text
 from brewline.functions.encoding import vector_text
 from brewline.operators.cleaning import (
-    keep_record_lines,
     normalize_promotions,
     promotion_without_user,
     split_record_fields,
 )
 from brewline.operators.features import scale_temperature
+from brewline.operators.once import add_columns_once
 from brewline.operators.lookups import (
     attach_currency,
     attach_fx_rate,
@@ -63,7 +63,7 @@ def log_fields(lines: DataFrame, keep: tuple[str, ...] = LOG_KEYS) -> DataFrame:
     The promotion rule is not applied here; :func:`classify` marks those rows,
     so the rule is evaluated once, next to the quality checks.
     """
-    return normalize_promotions(split_record_fields(keep_record_lines(lines), keep))
+    return normalize_promotions(split_record_fields(lines, keep))
 
 
 def enrich(fields: DataFrame, dims: Dimensions, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
@@ -140,17 +140,13 @@ def stage_counts(
     """
     dims = load_dimensions(spark, inputs, None, rules)
     lines = inputs.log(spark)
-    flagged = lines.select(
-        *LOG_KEYS,
-        F.coalesce(matches_record("value"), F.lit(False)).alias("_grammar_ok"),
-        F.col("value"),
-    )
-    parts = flagged.select(
-        "_grammar_ok", F.when(F.col("_grammar_ok"), record_parts("value")).alias("_fields")
-    )
+    parts = add_columns_once(lines.select("value"), {"_fields": record_parts("value")})
     fields = parts.select(
-        "_grammar_ok",
-        *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(RECORD_FIELDS)],
+        parts_fit("_fields").alias("_grammar_ok"),
+        *[
+            F.when(parts_fit("_fields"), F.get(F.col("_fields"), i)).alias(name)
+            for i, name in enumerate(RECORD_FIELDS)
+        ],
     )
     classified = classify(normalize_promotions(fields), dims, rules)
     stage = F.when(~F.col("_grammar_ok"), F.lit("dropped_grammar")).otherwise(F.col("outcome"))

@@ -63,3 +63,18 @@ def read_landed_text_files(spark: SparkSession, path: str, **options: str) -> Da
             "value",
         )
     )
+
+
+def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin over the cluster's cores when the scan has fewer splits.
+
+    Parquet splits at row groups, so a small table written as one row group is
+    read by a single task and every per-row parse behind it runs on one core.
+    Below ``min_partitions`` (default: the session's default parallelism) the
+    rows are repartitioned; a large input, whose scan already has at least
+    that many splits, is returned unchanged and never shuffled.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
