@@ -78,15 +78,22 @@ def add_reject_reason(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Da
     return sales.withColumn("reject_reason", first_failure(failed_checks(rules)))
 
 
-def fail_on_reject(classified: DataFrame, reason: str = "reject_reason") -> DataFrame:
-    """Raise, naming the reason, as soon as any task meets a rejected row.
-
-    The check is a filter, so Spark cannot prune it away; rows that earlier
-    steps dropped never reach it.  Used for the strict error mode.
+def fail_on_reject(
+    classified: DataFrame,
+    keep: Column,
+    outcome_col: str = "outcome",
+    reason: str = "reject_reason",
+) -> DataFrame:
+    """Rows where ``keep`` holds; raise, naming the reason, at the first rejected row.
+
+    The check and the selection form one predicate
+    (``CASE WHEN rejected THEN raise_error(...) ELSE keep END``), so Spark can
+    neither prune the check away nor evaluate a narrower filter first and
+    skip it.  Rows that other steps drop silently never raise.  Used for the
+    strict error mode.
     """
-    col = F.col(reason)
-    guard = F.when(
-        col.isNotNull(), F.raise_error(F.concat(F.lit("rejected sale: "), col))
-    ).isNull()
-    return classified.filter(guard)
-
+    message = F.concat(F.lit("rejected sale: "), F.col(reason))
+    guarded = F.when(
+        F.col(outcome_col) == F.lit("rejected"), F.raise_error(message).cast("boolean")
+    ).otherwise(keep)
+    return classified.filter(guarded)

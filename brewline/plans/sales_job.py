@@ -124,9 +124,12 @@ def classify_field_feed(
 
 
 def strict_feature_rows(classified: DataFrame) -> DataFrame:
-    """Feature rows, but the first rejected sale fails the whole computation."""
-    kept = classified.filter(F.col("outcome") != "dropped_promotion")
-    return feature_rows(fail_on_reject(kept))
+    """Feature rows, but the first rejected sale fails the whole computation.
+
+    Rows the grammar or the promotion rule drops never fail it.
+    """
+    checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
+    return checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS])
 
 
 def stage_counts(

@@ -41,7 +41,7 @@ def read_landed_text_files(spark: SparkSession, path: str, **options: str) -> Da
     modification time.  A final line break does not start an empty line.
     Extra ``options`` go to the text reader (e.g. ``recursiveFileLookup``).
     """
-    files = spark.read.options(wholetext="true", **options).text(path)
+    files = spark.read.options(**options).text(path, wholetext=True)
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return (
         files.select(
