@@ -257,3 +257,39 @@ def read_run_rejects(
         for c in RECORD_FIELDS
     ]
     return df.filter(F.col("outcome") == "rejected").select(*keep, *fields, "reject_reason")
+
+
+def run_sales_feature_job(
+    spark: SparkSession,
+    inputs: SalesInputs,
+    output: str,
+    month: str | None = None,
+    strict: bool = False,
+    rules: SalesRules = DEFAULT_RULES,
+) -> None:
+    """Run the whole job and write its tables under ``output``.
+
+    ``output/dimension_keys``: rate and weather keys that repeat or carry a
+    null rate, and whether loading kept them.  ``output/sales``: the feature
+    rows and, beside them, the rejects with their reasons (see
+    :func:`write_run`).  In strict mode the first rejected sale fails the run
+    and the sales table is not committed.
+    """
+    from brewline.sources.dimensions import dimension_key_report, read_fx_rates, read_weather
+
+    dims = load_dimensions(spark, inputs, month, rules)
+    report = dimension_key_report(
+        read_fx_rates(spark, inputs.fx_rates, month),
+        read_weather(spark, inputs.weather, month),
+        dims.rates.table,
+        dims.weather.table,
+    )
+    report.write.mode("overwrite").parquet(f"{output}/dimension_keys")
+    classified = classify(log_fields(inputs.log(spark)), dims, rules)
+    if strict:
+        checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
+        checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS]).write.mode(
+            "overwrite"
+        ).parquet(f"{output}/features")
+        return
+    write_run(classified, f"{output}/sales", month=month)

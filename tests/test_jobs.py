@@ -184,3 +184,17 @@ def test_stream_survives_restart_without_loss_or_repeats(spark, sf001):
     start_sales_feature_stream(spark, landing, inputs, output, checkpoint, file_format="text").awaitTermination()
     total = read_stream_features(spark, output).count()
     assert first >= 1 and total == 2 * first
+
+
+def test_batch_job_writes_its_tables(spark, sf001):
+    from brewline.plans.sales_job import run_sales_feature_job
+
+    out = fresh_dir() + "/job"
+    run_sales_feature_job(spark, SalesInputs.in_folder(sf001), out)
+    assert read_run_features(spark, f"{out}/sales").count() == FQ.sales_features(spark, sf001).count()
+    assert spark.read.parquet(f"{out}/dimension_keys").count() > 0
+    strict_out = fresh_dir() + "/strict"
+    with pytest.raises(PySparkException):
+        run_sales_feature_job(spark, SalesInputs.in_folder(sf001), strict_out, strict=True)
+    features = f"{strict_out}/features"
+    assert not os.path.exists(features) or not [f for f in os.listdir(features) if f.startswith("part-")]
