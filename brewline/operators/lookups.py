@@ -77,9 +77,12 @@ def attach_fx_rate(
     )
     joined = sales.join(by_key, ["sale_date", "currency"], "left").join(days, "sale_date", "left")
     is_base = F.coalesce(F.col("currency") == F.lit(rules.base_currency), F.lit(False))
-    return joined.withColumn(
-        "rate", F.when(is_base, F.lit(1).cast(RATE_TYPE)).otherwise(F.col("fx_rate_row"))
-    ).withColumn("fx_day_known", F.coalesce(F.col("fx_day_known"), F.lit(False)))
+    return joined.withColumns(
+        {
+            "rate": F.when(is_base, F.lit(1).cast(RATE_TYPE)).otherwise(F.col("fx_rate_row")),
+            "fx_day_known": F.coalesce(F.col("fx_day_known"), F.lit(False)),
+        }
+    )
 
 
 def attach_location(sales: DataFrame, locations: DataFrame) -> DataFrame:

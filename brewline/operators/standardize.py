@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from brewline.config import DEFAULT_RULES, SalesRules
 from brewline.functions.cities import fold_city
@@ -18,14 +18,13 @@ from brewline.functions.timestamps import (
 )
 
 
-def _assemble_local_timestamp(staged: DataFrame, rules: SalesRules) -> DataFrame:
+def _assemble_local_timestamp(
+    staged: DataFrame, rules: SalesRules, extra: dict[str, Column] | None = None
+) -> DataFrame:
     parts = staged.withColumn("_time_parts", time_parts("_time_fields"))
     local_ts = local_timestamp_from_parts("_time_parts", "_time_fields", "timestamp", "country", rules)
-    return (
-        parts.withColumn("local_ts", local_ts)
-        .withColumn("sale_date", local_date("local_ts"))
-        .drop("_time_fields", "_time_parts")
-    )
+    timed = parts.withColumns({"local_ts": local_ts, **(extra or {})})
+    return timed.withColumn("sale_date", local_date("local_ts")).drop("_time_fields", "_time_parts")
 
 
 def add_local_timestamp(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
@@ -79,6 +78,8 @@ def standardize_sales(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> Da
             "city_key": fold_city("city"),
         },
     )
-    out = _assemble_local_timestamp(staged, rules)
-    out = add_type_vector(out, rules)
-    return add_size_vector(out, rules)
+    vectors = {
+        "type_vector": one_hot("type", rules.type_slots),
+        "size_vector": one_hot("size", rules.size_slots),
+    }
+    return _assemble_local_timestamp(staged, rules, vectors)
