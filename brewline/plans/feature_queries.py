@@ -13,6 +13,7 @@ from brewline.plans.inputs import SalesInputs, load_dimensions
 from brewline.plans.log_queries import FIRST_THREE_CHECKS
 from brewline.plans.sales_job import (
     classify_field_feed,
+    classify_lines,
     classify_log,
     feature_rows,
     record_text,
@@ -22,6 +23,7 @@ from brewline.plans.sales_job import (
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
+from brewline.sources.sales import read_landed_text_files, spread_over_cores
 from brewline.sources.sinks import write_text_records
 
 # Month used by the monthly run when none is given.
@@ -55,6 +57,22 @@ def sales_features_from_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(classify_field_feed(spark, SalesInputs.in_folder(data_dir)))
 
 
+def sales_features_from_text(
+    spark: SparkSession, landing_dir: str, data_dir: str, **reader_options: str
+) -> DataFrame:
+    """The feature table built from raw till text files instead of the landed-lines table.
+
+    ``landing_dir`` holds the till files as the tills write them, one sale per
+    line; each file is cut into numbered lines (see
+    :func:`brewline.sources.sales.read_landed_text_files`, which also takes
+    ``reader_options``).  Rates, weather and code lists come from
+    ``data_dir``.  A till file that landed twice gives its sales twice: the
+    job never de-duplicates.
+    """
+    lines = spread_over_cores(read_landed_text_files(spark, landing_dir, **reader_options))
+    return feature_rows(classify_lines(spark, lines, SalesInputs.in_folder(data_dir)))
+
+
 def sales_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, dropped by the grammar and the promotion rule, rejected per reason, and out."""
     return stage_counts(spark, SalesInputs.in_folder(data_dir))

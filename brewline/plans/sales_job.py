@@ -111,8 +111,23 @@ def classify_log(
     rules: SalesRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Classification of every grammar-valid line of the till log."""
+    return classify_lines(spark, inputs.log(spark), inputs, month, rules)
+
+
+def classify_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    inputs: SalesInputs,
+    month: str | None = None,
+    rules: SalesRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Classification of every grammar-valid line of ``lines``.
+
+    ``lines`` has the log columns (file_name, line_no, value, ...) from any
+    source, e.g. raw till files; the dimensions come from ``inputs``.
+    """
     dims = load_dimensions(spark, inputs, month, rules)
-    return classify(log_fields(inputs.log(spark)), dims, rules)
+    return classify(log_fields(lines), dims, rules)
 
 
 def classify_field_feed(

@@ -6,6 +6,7 @@ Dimension rows and till files below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 import os
 import tempfile
 from decimal import Decimal
@@ -170,6 +171,17 @@ def test_read_landed_text_files_numbers_lines(spark):
     assert rows[0].file_name.endswith("uk-till01.dat") and rows[0].landed_at is not None
 
 
+def test_features_from_text_files_keep_repeated_files(spark, sf001):
+    folder = fresh_dir()
+    _write_till_file(folder, "till-a.dat", TILL_LINES)
+    once = FQ.sales_features_from_text(spark, folder, sf001).collect()
+    _write_till_file(folder, "till-a-again.dat", TILL_LINES)
+    twice = FQ.sales_features_from_text(spark, folder, sf001).collect()
+    # The UK line names user 0 with no promotion, so it stays; the junk line drops.
+    assert sorted(r.uuid for r in once) == ["a1", "b2"]
+    assert Counter(str(r) for r in twice) == Counter(str(r) for r in once + once)
+
+
 def test_stream_survives_restart_without_loss_or_repeats(spark, sf001):
     work = fresh_dir()
     landing, output, checkpoint = f"{work}/landing", f"{work}/out", f"{work}/cp"
