@@ -14,12 +14,14 @@ from brewline.plans.log_queries import FIRST_THREE_CHECKS
 from brewline.plans.sales_job import (
     classify_field_feed,
     classify_lines,
-    classify_log,
     feature_rows,
+    read_run_features,
+    read_run_rejects,
+    read_strict_features,
     record_text,
-    reject_rows,
+    run_sales_feature_job,
     stage_counts,
-    strict_feature_rows,
+    write_run,
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
@@ -30,31 +32,69 @@ from brewline.sources.sinks import write_text_records
 DEFAULT_MONTH = "2024-04"
 
 
-def sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of the whole log: cleaned, validated, standardized, enriched, encoded."""
-    return feature_rows(classify_log(spark, SalesInputs.in_folder(data_dir)))
+def _run_folder(spark: SparkSession, output: str | None) -> str:
+    # A run writes into ``output``, or into a new folder under the shared work folder.
+    return output or new_folder(spark, "sales-run")
 
 
-def sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine of the feature job: each rejected sale with its first failing check."""
-    return reject_rows(classify_log(spark, SalesInputs.in_folder(data_dir)))
+def sales_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The feature table of the whole log: cleaned, validated, standardized, enriched, encoded.
+
+    Runs the batch job (see :func:`run_sales_feature_job`): the key report,
+    the feature rows and, beside them, the rejects with their reasons are
+    written under ``output``, and the feature table is returned as written.
+    """
+    out = _run_folder(spark, output)
+    run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out)
+    return read_run_features(spark, f"{out}/sales")
 
 
-def sales_features_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, but any rejected sale fails the whole run (the original error mode)."""
-    return strict_feature_rows(classify_log(spark, SalesInputs.in_folder(data_dir)))
+def sales_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The quarantine of the feature job: each rejected sale with its first failing check.
+
+    Runs the batch job like :func:`sales_features` and returns the rejects as
+    written beside the feature rows.
+    """
+    out = _run_folder(spark, output)
+    run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out)
+    return read_run_rejects(spark, f"{out}/sales")
+
+
+def sales_features_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The feature table, but any rejected sale fails the whole run (the original error mode).
+
+    The run raises at the first rejected sale and commits no feature table;
+    when every sale passes, the feature table is returned as written.
+    """
+    out = _run_folder(spark, output)
+    run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out, strict=True)
+    return read_strict_features(spark, out)
 
 
 def monthly_sales_features(
-    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
+    spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH, output: str | None = None
 ) -> DataFrame:
-    """The feature job with rates, weather and scaling bounds limited to one month."""
-    return feature_rows(classify_log(spark, SalesInputs.in_folder(data_dir), month))
+    """The feature job with rates, weather and scaling bounds limited to one month.
+
+    The month's rows go under ``month=<YYYY-MM>`` of ``output``; a rerun for
+    the same month replaces only that month's earlier output.
+    """
+    out = _run_folder(spark, output)
+    run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out, month=month)
+    return read_run_features(spark, f"{out}/sales", month)
 
 
-def sales_features_from_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job fed by the structured field feed instead of log lines."""
-    return feature_rows(classify_field_feed(spark, SalesInputs.in_folder(data_dir)))
+def sales_features_from_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The feature job fed by the structured field feed instead of log lines.
+
+    Feature rows and rejects are written under ``output`` as by the log job
+    (the feed has no file or line keys); the feature table is returned as written.
+    """
+    out = _run_folder(spark, output)
+    write_run(classify_field_feed(spark, SalesInputs.in_folder(data_dir)), f"{out}/sales", keep=())
+    return read_run_features(spark, f"{out}/sales")
 
 
 def sales_features_from_text(

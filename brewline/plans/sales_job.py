@@ -274,6 +274,11 @@ def read_run_rejects(
     return df.filter(F.col("outcome") == "rejected").select(*keep, *fields, "reject_reason")
 
 
+def read_strict_features(spark: SparkSession, output: str) -> DataFrame:
+    """The feature table of a strict run of :func:`run_sales_feature_job`."""
+    return spark.read.parquet(f"{output}/features").select(*[name for name, _ in FEATURE_COLUMNS])
+
+
 def run_sales_feature_job(
     spark: SparkSession,
     inputs: SalesInputs,

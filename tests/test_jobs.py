@@ -210,3 +210,19 @@ def test_batch_job_writes_its_tables(spark, sf001):
         run_sales_feature_job(spark, SalesInputs.in_folder(sf001), strict_out, strict=True)
     features = f"{strict_out}/features"
     assert not os.path.exists(features) or not [f for f in os.listdir(features) if f.startswith("part-")]
+
+
+def test_flagship_query_writes_features_rejects_and_key_report(spark, sf001):
+    out = fresh_dir() + "/flagship"
+    features = FQ.sales_features(spark, sf001, output=out)
+    assert {"outcome=feature", "outcome=rejected"} <= set(os.listdir(f"{out}/sales"))
+    assert os.path.exists(f"{out}/dimension_keys/_SUCCESS")
+    assert features.count() == read_run_features(spark, f"{out}/sales").count() > 0
+    assert FQ.sales_rejects(spark, sf001, output=out).count() == read_run_rejects(spark, f"{out}/sales").count()
+
+
+def test_monthly_query_rerun_replaces_its_month(spark, sf001):
+    out = fresh_dir() + "/monthly-query"
+    first = FQ.monthly_sales_features(spark, sf001, output=out).count()
+    again = FQ.monthly_sales_features(spark, sf001, output=out).count()
+    assert first == again > 0
