@@ -21,6 +21,33 @@ RECORD_PATTERN = (
     r"userId=(\d*),country='?(.*?)'?,city='?(.*?)'?\}"
 )
 
+
+@dataclass(frozen=True)
+class RecordGuard:
+    """Cheap necessary conditions of a record pattern, tested before it.
+
+    Every line that fits the pattern starts with ``prefix``, ends with
+    ``suffix`` and contains a match of each regular expression in
+    ``required_patterns``.  A line failing any of them cannot fit, so the full
+    pattern runs only on lines that pass.  This matters for near misses: the
+    optional quotes let each field match in several ways, and a line that
+    fails late (e.g. text after the closing brace, or a negative userId) makes
+    the full pattern try all their combinations before it gives up.
+    """
+
+    prefix: str
+    suffix: str
+    required_patterns: tuple[str, ...] = ()
+
+
+# Necessary conditions of RECORD_PATTERN: its fixed start and end, and the
+# digits-only userId between its neighbouring keys.
+RECORD_GUARD = RecordGuard(
+    prefix="SaleTransaction{uuid=",
+    suffix="}",
+    required_patterns=(r",userId=\d*,country=",),
+)
+
 # Names given to the ten captured groups, in group order.
 RECORD_FIELDS = (
     "uuid",

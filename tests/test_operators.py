@@ -12,13 +12,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from brewline.config import RECORD_FIELDS
+from brewline.config import RECORD_FIELDS, RECORD_GUARD, RECORD_PATTERN
 from brewline.functions.cities import fold_city
+from brewline.functions.grammar import matches_record, passes_guard, whole_text
 from brewline.functions.records import sale_log_line
 from brewline.functions.text import normalize_missing, parse_long
 from brewline.operators.cleaning import clean_log_lines, drop_record_lines, keep_record_lines, split_record_fields
 from brewline.operators.standardize import add_amount, add_iso_timestamp, add_local_timestamp, standardize_sales
-from brewline.sources.sales import SALES_LOG_SCHEMA, SALES_RAW_SCHEMA
+from brewline.sources.sales import SALES_LOG_SCHEMA, SALES_RAW_SCHEMA, read_sales_log
 
 LANDED = dt.datetime(2024, 1, 5, 12, 0, 0)
 
@@ -76,6 +77,25 @@ def test_grammar_drops_bad_lines_silently(spark):
     assert split_record_fields(lines).count() == 1
 
 
+def test_guard_never_rejects_a_fitting_line(spark, odd, sf001):
+    # Near misses made up for the test: each fails the grammar late.
+    near = [
+        GOLDEN_LINES[1] + " #resent",
+        GOLDEN_LINES[1].replace("userId=7", "userId=-1"),
+        GOLDEN_LINES[1].replace("size=G", "size=GGGG"),
+        GOLDEN_LINES[1][:-1],
+    ]
+    made = log_frame(spark, near + GOLDEN_LINES).select("value")
+    tables = [read_sales_log(spark, f"{d}/sales_log.parquet").select("value") for d in (odd, sf001)]
+    for lines in [made, *tables]:
+        plain = F.coalesce(F.col("value").rlike(whole_text(RECORD_PATTERN)), F.lit(False))
+        guarded = F.coalesce(matches_record("value"), F.lit(False))
+        guard = F.coalesce(passes_guard("value", RECORD_GUARD), F.lit(False))
+        assert lines.filter(plain & ~guard).count() == 0
+        assert lines.filter(plain != guarded).count() == 0
+    assert made.filter(matches_record("value")).count() == len(GOLDEN_LINES)
+
+
 def test_grammar_edge_values(spark):
     lines = [
         GOLDEN_LINES[1].replace("size=G", "size=''"),
