@@ -9,6 +9,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# JVM option for drivers and executors.  The job's single map stage generates
+# methods above HotSpot's 8000-byte limit for JIT compilation; without this
+# option they stay interpreted and the stage runs about twice as slowly.
+JIT_HUGE_METHODS = "-XX:-DontCompileHugeMethods"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
@@ -40,5 +45,7 @@ def local_session(app_name: str = "brewline", cores: str = "*") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.extraJavaOptions", JIT_HUGE_METHODS)
+        .config("spark.executor.extraJavaOptions", JIT_HUGE_METHODS)
         .getOrCreate()
     )
