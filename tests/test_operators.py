@@ -6,10 +6,13 @@ All sale rows below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import unicodedata
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brewline.config import RECORD_FIELDS, RECORD_GUARD, RECORD_PATTERN
@@ -235,3 +238,32 @@ def test_sale_log_line_round_trip(spark):
     back = split_record_fields(lines).drop("file_name", "line_no").collect()
     expected = [tuple("null" if v is None else v for v in row) for row in rows]
     assert sorted(tuple(r) for r in back) == sorted(expected)
+
+
+_FREE_TEXT = st.text(alphabet=st.sampled_from(list("ab1,'=}{ -")), max_size=6)
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    uuid=st.text(alphabet=st.sampled_from(list("0aF-")), min_size=1, max_size=4),
+    free=st.lists(_FREE_TEXT, min_size=7, max_size=7),
+    size=st.text(alphabet=st.sampled_from(list("GM'")), min_size=1, max_size=3),
+    user=st.text(alphabet=st.sampled_from(list("07")), max_size=3),
+    quotes=st.lists(st.booleans(), min_size=7, max_size=7),
+    tail=st.sampled_from(["", "", "}", " #resent"]),
+)
+def test_guard_holds_for_every_line_the_pattern_fits(uuid, free, size, user, quotes, tail):
+    # Made-up records: random field texts with commas and quotes, each quoted or not.
+    timestamp, kind, price, offer, discount, country, city = free
+    optional = [
+        ("type", kind), ("size", size), ("price", price), ("offer", offer),
+        ("discount", discount), ("country", country), ("city", city),
+    ]
+    rendered = {key: f"'{v}'" if q else v for (key, v), q in zip(optional, quotes)}
+    pairs = [f"uuid={uuid}", f"timestamp='{timestamp}'"]
+    pairs += [f"{key}={rendered[key]}" for key in ("type", "size", "price", "offer", "discount")]
+    pairs += [f"userId={user}", f"country={rendered['country']}", f"city={rendered['city']}"]
+    line = "SaleTransaction{" + ",".join(pairs) + "}" + tail
+    if re.fullmatch(RECORD_PATTERN, line):
+        assert line.startswith(RECORD_GUARD.prefix) and line.endswith(RECORD_GUARD.suffix)
+        assert all(re.search(p, line) for p in RECORD_GUARD.required_patterns)
