@@ -40,6 +40,7 @@ PIVOTS = 8
 DIVISIONS = 6
 DIVIDED_SHARE = 0.6
 FREQUENT_SHINGLES = 500_000
+GROUP_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
 
 _MANY = 1 << 40
@@ -63,17 +64,28 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a slice have, with their number."""
-    for _, sets in _sets(batches, SHINGLE_WORDS):
-        distinct = {s.tobytes(): s for s in sets}
+    """Shingles that several distinct texts of a group have, with their number."""
+
+    def counted(distinct: dict[int, np.ndarray]) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *distinct.values()]), return_counts=True)
         often = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+
+    group: dict[int, np.ndarray] = {}
+    size = 0
+    for _, sets in _sets(batches, SHINGLE_WORDS):
+        group.update((_fingerprint(s), s) for s in sets)
+        size += sum(map(len, sets))
+        if size > GROUP_SHINGLES:
+            yield counted(group)
+            group, size = {}, 0
+    yield counted(group)
 
 
 def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts.
+    """The most frequent shingles and their counts, as far as groups of texts show them.
 
+    Among N texts, groups of g texts show a shingle that about sqrt(N / g) have.
     They only set the order in which a document's shingles are compared; any
     order gives the same links, so this bounded list needs no exact counts.
     """
