@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brewline.llm import bpe, jaccard_join, url_filter, warc
+from brewline.llm import bpe, jaccard_join, substring_dedup, url_filter, warc
 from brewline.llm.url_filter import Rule
 
 URL_RULES = [
@@ -31,6 +31,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
 
 
+def substring_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    return substring_dedup.remove_repeats(table(spark, folder, "documents"), digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.round_trip_digests(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
