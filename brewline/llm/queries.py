@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brewline.llm import bpe, jaccard_join, substring_dedup, url_filter, warc
+from brewline.llm import bpe, jaccard_join, language_id, quality, substring_dedup, toxicity, url_filter, warc
 from brewline.llm.url_filter import Rule
 
 URL_RULES = [
@@ -21,11 +22,38 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: by a checksum of its doc_id as text."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False)).alias("held_out")
+
+
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return jaccard_join.near_duplicates(table(spark, folder, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.train(docs, labels.where(~held_out(3, 1)))
+    scores = toxicity.score_documents(docs, model, threshold=0.7)
+    return scores.select("doc_id", held_out(3, 1), "score", "predicted", "sentences")
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that state it."""
+    docs = table(spark, folder, "documents")
+    model = language_id.train(docs.where(~held_out(4, 2)))
+    return language_id.identify(docs, model).select("doc_id", held_out(4, 2), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = quality.train(docs, labels.where(~held_out(5, 0)))
+    return quality.score_documents(docs, model, threshold=0.3).select("doc_id", held_out(5, 0), "score", "predicted")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the crawl keeps, by their URLs."""
     return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
