@@ -20,6 +20,12 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(rows: DataFrame, ids: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``rows`` whose doc_id isn't among ``ids``; few enough ids are sent to every task instead of moving the rows."""
+    ids = saved(ids.select("doc_id").distinct(), "left-out")
+    return rows.join(F.broadcast(ids) if ids.count() <= broadcast_rows else ids, "doc_id", "left_anti").select(rows.columns)
+
+
 def _link_larger(edges: DataFrame) -> DataFrame:
     """Move each node's larger neighbours to the smallest node among it and its neighbours."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.components import saved
-from brewline.llm.words import gram_hashes, hash_words, split_words, text_slices, whole_grams
+from brewline.llm.words import gram_hashes, hash_words, mix, split_words, text_slices, whole_grams
 
 WINDOW_WORDS = 13
 BLOCK = 1 << 16
 BROADCAST_DOCUMENTS = 1_000_000
 
-_ROW = "doc_id long, content long"
-_FOUND = f"{_ROW}, places array<int>"
+_RUNS = "doc_id long, content int, runs array<int>"
+_FOUND = "share int, ids binary, contents binary, counts binary, places binary"
 _SENT = "bucket int, ids binary, contents binary, starts binary, places binary, keys binary"
 
 
@@ -69,7 +69,7 @@ def _send(batches: Iterator[pa.RecordBatch], words: int, key_bytes: int, buckets
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 a, b = np.searchsorted(bounds, (low + at[0], low + at[-1]), "right") - 1
-                head = [ids[a : b + 1].tobytes(), contents[a : b + 1].tobytes(), (bounds[a : b + 1] - low).tobytes()]
+                head = [ids[a : b + 1].tobytes(), contents[a : b + 1].tobytes(), (bounds[a : b + 1] - low).astype(np.int32).tobytes()]
                 places = at[order].astype(np.uint16)
                 key = np.ascontiguousarray((key[order] // np.uint64(buckets)).view(np.uint8).reshape(-1, 8)[:, :key_bytes])
                 for k in np.flatnonzero(np.diff(cuts)).tolist():
@@ -80,15 +80,15 @@ def _send(batches: Iterator[pa.RecordBatch], words: int, key_bytes: int, buckets
                 yield pa.RecordBatch.from_arrays([pa.array(out[0], pa.int32()), *(pa.array(c, pa.binary()) for c in out[1:])], ["bucket", "ids", "contents", "starts", "places", "keys"])
 
 
-def _meet(table: pa.Table, key_bytes: int, anchor: int) -> pa.Table:
-    """Positions of one bucket's windows that matter, per document.
+def _meet(table: pa.Table, key_bytes: int, anchor: int, shares: int) -> pa.Table:
+    """Positions of one bucket's windows that matter, as one row for each share of the documents.
 
     anchor > 0: windows that hit a block of an earlier document, and the blocks
     that a later document hits.  Otherwise: windows that an earlier document has.
     """
     columns: list[list[np.ndarray]] = [[], [], [], []]
     for _, ids, contents, starts, places, keys in zip(*(c.to_pylist() for c in table.columns)):
-        ids, contents, starts = (np.frombuffer(x, np.int64) for x in (ids, contents, starts))
+        ids, contents, starts = np.frombuffer(ids, np.int64), np.frombuffer(contents, np.int32), np.frombuffer(starts, np.int32)
         places = np.frombuffer(places, np.uint16).astype(np.int64)
         text = np.searchsorted(starts, places, "right") - 1
         wide = np.zeros((len(places), 8), np.uint8)
@@ -108,34 +108,32 @@ def _meet(table: pa.Table, key_bytes: int, anchor: int) -> pa.Table:
     else:
         found = doc > np.minimum.reduceat(doc, starts)[group]
     doc, content, place = doc[found], content[order][found], place[found]
+    share = (mix(doc.view(np.uint64)) % np.uint64(shares)).astype(np.int64)
+    order = np.lexsort((content, doc, share))
+    doc, content, place, share = doc[order], content[order], place[order], share[order]
+    cuts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (content[1:] != content[:-1])]) if len(doc) else np.zeros(0, np.int64)
+    counts = np.diff(np.r_[cuts, len(doc)]).astype(np.int32)
+    rows = []
+    for k in np.unique(share).tolist():
+        a, b = np.searchsorted(share, (k, k + 1))
+        own = slice(*np.searchsorted(cuts, (a, b)))
+        rows.append((k, doc[cuts[own]].tobytes(), content[cuts[own]].tobytes(), counts[own].tobytes(), place[a:b].tobytes()))
+    types = [pa.int32()] + [pa.binary()] * 4
+    return pa.Table.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["share", "ids", "contents", "counts", "places"])
+
+
+def _join_runs(table: pa.Table, words: int) -> pa.Table:
+    """Windows of a share of the documents as pairs of word numbers: start and end of each stretch they cover."""
+    doc, content, count, place = (np.concatenate([np.frombuffer(x, t) for x in table.column(c).to_pylist()]) for c, t in (("ids", np.int64), ("contents", np.int32), ("counts", np.int32), ("places", np.int32)))
+    doc, content, place = np.repeat(doc, count), np.repeat(content, count), place.astype(np.int64)
     order = np.lexsort((place, content, doc))
     doc, content, place = doc[order], content[order], place[order]
-    cuts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (content[1:] != content[:-1])]) if len(doc) else np.zeros(0, np.int64)
-    lists = pa.ListArray.from_arrays(pa.array(np.r_[cuts, len(doc)], pa.int32()), pa.array(place))
-    return pa.Table.from_arrays([pa.array(doc[cuts]), pa.array(content[cuts]), lists], ["doc_id", "content", "places"])
-
-
-def _join_runs(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Positions of windows as pairs of word numbers: start and end of each stretch that they cover."""
-    for batch in batches:
-        lists = batch.column("places")
-        inner = lists.flatten()
-        sizes = np.add.reduceat(np.r_[inner.value_lengths().to_numpy(zero_copy_only=False), 0], np.r_[0, np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))][:-1]) if len(lists) else []
-        place = inner.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        row = np.repeat(np.arange(len(lists)), sizes)
-        order = np.lexsort((place, row))
-        place = place[order]
-        new = np.r_[True, (row[1:] != row[:-1]) | (place[1:] > place[:-1] + words)] if len(place) else np.zeros(0, bool)
-        starts = np.flatnonzero(new)
-        pairs = np.stack([place[starts], place[np.r_[starts[1:], len(place)] - 1] + words], 1).ravel().astype(np.int32)
-        counts = np.bincount(row[starts], minlength=len(lists)) * 2
-        runs = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(pairs))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("content"), runs], ["doc_id", "content", "runs"])
-
-
-def _runs(found: DataFrame, words: int, label: str) -> DataFrame:
-    lists = found.groupBy("doc_id", "content").agg(F.collect_list("places").alias("places"))
-    return saved(lists.mapInArrow(partial(_join_runs, words=words), f"{_ROW}, runs array<int>"), label)
+    text = np.r_[True, (doc[1:] != doc[:-1]) | (content[1:] != content[:-1])][: len(doc)]
+    starts = np.flatnonzero(text | np.r_[True, place[1:] > place[:-1] + words][: len(doc)])
+    pairs = np.stack([place[starts], place[np.r_[starts[1:], len(place)] - 1] + words], 1).ravel().astype(np.int32)
+    first = np.flatnonzero(text[starts])
+    runs = pa.ListArray.from_arrays(pa.array(np.r_[first, len(starts)] * 2, pa.int32()), pa.array(pairs))
+    return pa.Table.from_arrays([pa.array(doc[starts[first]]), pa.array(content[starts[first]]), runs], ["doc_id", "content", "runs"])
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
@@ -146,20 +144,23 @@ def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     """Maximal repeats of earlier documents: ``doc_id``, ``content`` (hash of the text) and ``runs``."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(8, buckets // 4)
     block = (n + 1) // 2
 
-    def met(rows: DataFrame, words: int, key_bytes: int, anchor: int, before: int | None) -> DataFrame:
-        sent = rows.mapInArrow(partial(_send, words=words, key_bytes=key_bytes, buckets=buckets, before=before), _SENT)
-
+    def found(rows: DataFrame, words: int, key_bytes: int, anchor: int, before: int | None) -> DataFrame:
         def meet(table: pa.Table) -> pa.Table:
-            return _meet(table, key_bytes, anchor)
+            return _meet(table, key_bytes, anchor, shares)
 
-        return sent.groupBy("bucket").applyInArrow(meet, _FOUND)
+        def join_runs(table: pa.Table) -> pa.Table:
+            return _join_runs(table, words)
+
+        sent = rows.mapInArrow(partial(_send, words=words, key_bytes=key_bytes, buckets=buckets, before=before), _SENT)
+        return saved(sent.groupBy("bucket").applyInArrow(meet, _FOUND).groupBy("share").applyInArrow(join_runs, _RUNS), "runs")
 
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    hits = _runs(met(docs, block, 4, block, None), 1, "anchor-hits")
-    return _runs(met(_with_runs(docs, hits, "inner"), n, 8, 0, n - block), n, "repeats")
+    hits = found(docs, block, 4, block, None)
+    return found(_with_runs(docs, hits, "inner"), n, 8, 0, n - block)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
@@ -189,7 +190,7 @@ def _cut(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([*rest, pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], [*names, "n_words", "n_removed", "kept"])
 
 
-def remove_repeats(docs: DataFrame, n: int = WINDOW_WORDS, digest: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, n: int = WINDOW_WORDS, digest: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept``: the text without its repeats, or its digest.
 
     Words are separated by ASCII white space and compared as they are.  Windows
@@ -197,9 +198,10 @@ def remove_repeats(docs: DataFrame, n: int = WINDOW_WORDS, digest: bool = False)
     space between its words; the digest is the SHA-256 of the words joined by one
     space.  A null text has no words (``kept`` stays null).  A null doc_id is neither
     earlier nor later than others, so its text stays whole.  Rows that repeat a
-    doc_id don't count as earlier than each other.  Further columns are ignored.
+    doc_id don't count as earlier than each other.  Of further columns, those in ``carry``
+    come along after doc_id and the others are ignored.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-    return _with_runs(rows, repeated_runs(rows, n), "left").select("doc_id", "text", "content", "runs").mapInArrow(
-        partial(_cut, digest=digest), "doc_id long, n_words long, n_removed long, kept string"
-    )
+    rows = docs.select("doc_id", *carry, "text", F.hash("text").alias("content"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name not in ("text", "content"))
+    joined = _with_runs(rows, repeated_runs(rows, n), "left").select("doc_id", *carry, "text", "content", "runs")
+    return joined.mapInArrow(partial(_cut, digest=digest), f"{schema}, n_words long, n_removed long, kept string")
