@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.samples import balanced_sample
@@ -159,16 +159,26 @@ def document_probabilities(model: Model, data: np.ndarray, offsets: np.ndarray)
     return total / np.maximum(np.diff(offsets), 1)[:, None]
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
-    names = np.array([*model.value.languages, UNDETERMINED])
+def _judge(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches with each text's language (as its number; one more for none) and score."""
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column("text")):
             part = batch.slice(first, last - first)
             readable = part.column("readable").to_numpy(zero_copy_only=False).astype(bool)
-            chances = document_probabilities(model.value, data, offsets)
-            best = np.where(readable, chances.argmax(1), len(names) - 1)
-            score = np.where(readable, np.clip(chances.max(1), 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            chances = document_probabilities(model, data, offsets)
+            yield part, np.where(readable, chances.argmax(1), len(model.languages)), np.where(readable, np.clip(chances.max(1), 0, 1), 0.0)
+
+
+def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    names = np.array([*model.value.languages, UNDETERMINED])
+    for part, best, score in _judge(batches, model.value):
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+
+
+def _keep(batches: Iterator[pa.RecordBatch], model, least: float) -> Iterator[pa.RecordBatch]:
+    for part, _, score in _judge(batches, model.value):
+        kept = part.filter(pa.array(score >= least))
+        yield kept.select([n for n in part.schema.names if n != "readable"])
 
 
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
@@ -181,11 +191,20 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     return fit(sample["passage"].tolist(), sample["lang"].tolist())
 
 
+def _readable() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) of each document, over its whole text.
 
     A text that is null or has no letter is ``und`` with score 0.  Each row is judged on its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
-    return docs.select("doc_id", "text", readable).mapInArrow(partial(_predict, model=shared), "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text", _readable()).mapInArrow(partial(_predict, model=shared), "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:
+    """The documents whose language is known with a score of at least ``least``; columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.select("*", _readable()).mapInArrow(partial(_keep, model=shared, least=least), docs.schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import bpe, jaccard_join, language_id, quality, substring_dedup, toxicity, url_filter, warc
+from brewline.llm import bpe, decontamination, jaccard_join, language_id, nearest, quality, substring_dedup, toxicity, url_filter, warc
 from brewline.llm.url_filter import Rule
 
 URL_RULES = [
@@ -54,6 +54,16 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_documents(docs, model, threshold=0.3).select("doc_id", held_out(5, 0), "score", "predicted")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest(table(spark, folder, "embeddings"), query_every=100, k=10)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, and where."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the crawl keeps, by their URLs."""
     return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES)
