@@ -29,7 +29,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-WORD_CACHE = 400_000
+WORD_CACHE = 250_000
 CELLS = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(44)
@@ -201,6 +201,10 @@ class Codec:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
         self.known: dict[str, bytes] = {s: np.array([k], "<u4").tobytes() for s, k in automaton.special.items()}
 
+    def forget(self) -> None:
+        """Drop the words met so far."""
+        self.known = {s: self.known[s] for s in self.automaton.special}
+
     def _chunks(self, text: str) -> list[str]:
         """The text's pieces between spaces and line ends; no word reaches beyond one."""
         if self.specials and "<|" in text:
@@ -215,7 +219,7 @@ class Codec:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; a null text has none."""
         if len(self.known) > WORD_CACHE:
-            self.known = {s: self.known[s] for s in self.automaton.special}
+            self.forget()
         split = [self._chunks(t or "") for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
         words = [self.words(chunk) for chunk in new]
@@ -274,6 +278,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], automaton: _Shared, digests: boo
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(i) // 4 for i in ids)]), pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, lists], ["doc_id", "n_tokens", "ids"])
+    codec.forget()  # the worker lives on; its next task may need the memory for other work
 
 
 _made: dict[str, Automaton] = {}

@@ -96,6 +96,7 @@ def _meet(table: pa.Table, key_bytes: int, anchor: int, shares: int) -> pa.Table
         for column, value in zip(columns, (wide.view(np.uint64).ravel(), ids[text], contents[text], (places - starts[text]).astype(np.int32))):
             column.append(value)
     key, doc, content, place = (np.concatenate(c) for c in columns)
+    columns.clear()
     order = np.argsort(key)
     key = key[order]
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
