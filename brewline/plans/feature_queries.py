@@ -14,6 +14,7 @@ from brewline.plans.log_queries import FIRST_THREE_CHECKS
 from brewline.plans.sales_job import (
     classify_field_feed,
     classify_lines,
+    classify_log,
     feature_rows,
     read_run_features,
     read_run_rejects,
@@ -22,6 +23,7 @@ from brewline.plans.sales_job import (
     run_sales_feature_job,
     stage_counts,
     write_run,
+    write_strict_run,
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
@@ -77,7 +79,7 @@ def monthly_sales_features(
     """The feature job with rates, weather and scaling bounds limited to one month.
 
     The month's rows go under ``month=<YYYY-MM>`` of ``output``; a rerun for
-    the same month replaces only that month's earlier output.
+    the same month replaces all of that month's earlier output, and no other.
     """
     out = _run_folder(spark, output)
     run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out, month=month)
@@ -85,15 +87,20 @@ def monthly_sales_features(
 
 
 def sales_features_from_fields(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The feature job fed by the structured field feed instead of log lines.
 
     Feature rows and rejects are written under ``output`` as by the log job
     (the feed has no file or line keys); the feature table is returned as written.
+    With ``strict`` the first rejected sale fails the run.
     """
     out = _run_folder(spark, output)
-    write_run(classify_field_feed(spark, SalesInputs.in_folder(data_dir)), f"{out}/sales", keep=())
+    classified = classify_field_feed(spark, SalesInputs.in_folder(data_dir))
+    if strict:
+        write_strict_run(classified, out)
+        return read_strict_features(spark, out)
+    write_run(classified, f"{out}/sales", keep=())
     return read_run_features(spark, f"{out}/sales")
 
 
@@ -119,8 +126,8 @@ def sales_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_record_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row rendered as the text record the original job writes."""
-    return record_text(sales_features(spark, data_dir))
+    """Each feature row rendered as the text record the original job writes; nothing is written."""
+    return record_text(feature_rows(classify_log(spark, SalesInputs.in_folder(data_dir))))
 
 
 def sink_text_single_file(

@@ -23,7 +23,7 @@ from brewline.operators.lookups import (
     attach_location,
     attach_weather,
 )
-from brewline.operators.quality import passes
+from brewline.operators.quality import fail_on_reject, passes
 from brewline.operators.standardize import (
     add_amount,
     add_city_key,
@@ -207,11 +207,16 @@ def sales_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failing row of the cleaned field feed, with the first check it fails."""
+def validate_rows(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Each failing row of the cleaned field feed, with the first check it fails.
+
+    With ``strict`` the first of them fails the query, naming its reason.
+    """
     inputs = SalesInputs.in_folder(data_dir)
     dims = load_dimensions(spark, inputs)
     classified = classify(clean_field_rows(inputs.raw(spark)), dims)
+    if strict:
+        classified = fail_on_reject(classified, F.col("reject_reason").isNotNull())
     return classified.filter(F.col("reject_reason").isNotNull()).select(
         *RECORD_FIELDS, "reject_reason"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +53,11 @@ class SalesInputs:
 
 
 class Dimensions:
-    """Loaded dimensions of one run, ready for the lookups.
+    """Dimensions of one run, ready for the lookups.
 
-    ``rates`` and ``weather`` are the loaded tables with their rejected keys.
-    The lookup tables pass their size check, all in one job, the first time
-    one is asked for; a query without lookups runs no check.
+    ``rates`` and ``weather`` are the loaded tables with their rejected keys.  A
+    table is opened when something first asks for it, so a query needs only the
+    tables that it looks up.
     """
 
     def __init__(
@@ -67,27 +68,48 @@ class Dimensions:
         rules: SalesRules = DEFAULT_RULES,
     ) -> None:
         self.rules = rules
-        raw_rates = read_fx_rates(spark, inputs.fx_rates, month)
-        raw_weather = read_weather(spark, inputs.weather, month)
-        self.rates: LoadedDimension = load_fx_rates(raw_rates)
-        self.weather: LoadedDimension = load_weather(raw_weather)
-        self.bounds: DataFrame = temperature_bounds(self.weather.table, rules.empty_weather_bounds)
-        # Loading never adds rows, so each feed bounds its loaded table.
-        self._tables = {
-            "currencies": (read_currencies(spark, inputs.currencies), None),
-            "locations": (read_locations(spark, inputs.locations), None),
-            "rates": (self.rates.table, raw_rates),
-            "weather": (self.weather.table, raw_weather),
-        }
+        self._spark, self._inputs, self._month = spark, inputs, month
         self._checked: dict[str, DataFrame] = {}
 
-    def lookup(self, name: str) -> DataFrame:
-        """The named lookup table (currencies, locations, rates or weather), size-checked.
+    @cached_property
+    def _raw_rates(self) -> DataFrame:
+        return read_fx_rates(self._spark, self._inputs.fx_rates, self._month)
+
+    @cached_property
+    def _raw_weather(self) -> DataFrame:
+        return read_weather(self._spark, self._inputs.weather, self._month)
+
+    @cached_property
+    def rates(self) -> LoadedDimension:
+        return load_fx_rates(self._raw_rates)
+
+    @cached_property
+    def weather(self) -> LoadedDimension:
+        return load_weather(self._raw_weather)
+
+    @cached_property
+    def bounds(self) -> DataFrame:
+        return temperature_bounds(self.weather.table, self.rules.empty_weather_bounds)
+
+    def _table(self, name: str) -> tuple[DataFrame, DataFrame | None]:
+        """A lookup table and, where loading can only drop rows, the feed that bounds it."""
+        if name == "currencies":
+            return read_currencies(self._spark, self._inputs.currencies), None
+        if name == "locations":
+            return read_locations(self._spark, self._inputs.locations), None
+        if name == "rates":
+            return self.rates.table, self._raw_rates
+        return self.weather.table, self._raw_weather
+
+    def check(self, *names: str) -> None:
+        """Check the size of the named lookup tables, all in one Spark job."""
+        new = {name: self._table(name) for name in names if name not in self._checked}
+        if new:
+            self._checked |= broadcast_checked(new, self.rules.max_broadcast_rows)
 
-        The first call checks all four tables in one Spark job.
-        """
-        if not self._checked:
-            self._checked = broadcast_checked(self._tables, self.rules.max_broadcast_rows)
+    def lookup(self, name: str) -> DataFrame:
+        """The named lookup table (currencies, locations, rates or weather), size-checked."""
+        self.check(name)
         return self._checked[name]
 
 

@@ -36,6 +36,7 @@ from brewline.operators.lookups import (
 from brewline.operators.quality import fail_on_reject, failed_checks, first_failure, outcome
 from brewline.operators.standardize import standardize_sales
 from brewline.plans.inputs import Dimensions, SalesInputs, load_dimensions
+from brewline.sources.runs import read_latest_runs, write_run_folder
 
 LOG_KEYS = ("file_name", "line_no")
 
@@ -68,6 +69,7 @@ def log_fields(lines: DataFrame, keep: tuple[str, ...] = LOG_KEYS) -> DataFrame:
 
 def enrich(fields: DataFrame, dims: Dimensions, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
     """Standardize and look up every sale: all columns the checks and features need."""
+    dims.check("currencies", "rates", "locations", "weather")
     out = standardize_sales(fields, rules)
     out = attach_currency(out, dims.lookup("currencies"))
     out = attach_fx_rate(out, dims.lookup("rates"), rules)
@@ -138,15 +140,6 @@ def classify_field_feed(
     return classify(normalize_promotions(inputs.raw(spark)), dims, rules)
 
 
-def strict_feature_rows(classified: DataFrame) -> DataFrame:
-    """Feature rows, but the first rejected sale fails the whole computation.
-
-    Rows the grammar or the promotion rule drops never fail it.
-    """
-    checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
-    return checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS])
-
-
 def stage_counts(
     spark: SparkSession, inputs: SalesInputs, rules: SalesRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -215,6 +208,20 @@ def record_text(features: DataFrame) -> DataFrame:
     return features.select(key_value_record(pairs).alias("record"))
 
 
+# Columns of a written run: feature columns, then each reject's keys and raw text.
+RUN_SCHEMA = (
+    "uuid string, timestamp timestamp_ntz, type array<int>, size array<int>, price string, "
+    "price_base decimal(38,10), offer string, discount string, user_id string, country string, "
+    "city string, temperature double, temperature_scaled double, file_name string, line_no bigint, "
+    "timestamp_text string, type_text string, size_text string, reject_reason string, outcome string"
+)
+FEATURES_SCHEMA = RUN_SCHEMA[: RUN_SCHEMA.index(", file_name")]
+
+
+def _place(folder: str, month: str | None) -> str:
+    return folder if month is None else f"{folder}/month={month}"
+
+
 def write_run(
     classified: DataFrame,
     output: str,
@@ -225,9 +232,9 @@ def write_run(
 
     Both go into one Parquet table partitioned by ``outcome`` (``feature`` and
     ``rejected``), so the rejects sit beside the feature rows and the log is
-    read and parsed once.  With ``month`` the rows also go under
-    ``month=<YYYY-MM>``, and dynamic partition overwrite replaces only that
-    month's earlier output on a rerun.  Rows the promotion rule drops are not
+    read and parsed once.  The run replaces all earlier output in ``output``,
+    or, with ``month``, all of that month's (see
+    :mod:`brewline.sources.runs`).  Rows the promotion rule drops are not
     written.
     """
     feature_cols = [F.col(src).alias(name) for name, src in FEATURE_COLUMNS]
@@ -240,33 +247,24 @@ def write_run(
         "reject_reason",
         "outcome",
     )
-    partitions = ["outcome"]
-    if month is not None:
-        rows = rows.withColumn("month", F.lit(month))
-        partitions = ["month", "outcome"]
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(output)
+    write_run_folder(
+        classified.sparkSession,
+        _place(output, month),
+        rows.write.partitionBy("outcome").parquet,
     )
 
 
 def read_run_features(spark: SparkSession, output: str, month: str | None = None) -> DataFrame:
-    """The feature table of a run written by :func:`write_run`."""
-    df = spark.read.parquet(output)
-    if month is not None:
-        df = df.filter(F.col("month") == month)
+    """The feature table of the latest run written by :func:`write_run`."""
+    df = read_latest_runs(spark, _place(output, month), RUN_SCHEMA)
     return df.filter(F.col("outcome") == "feature").select(*[name for name, _ in FEATURE_COLUMNS])
 
 
 def read_run_rejects(
     spark: SparkSession, output: str, keep: tuple[str, ...] = LOG_KEYS, month: str | None = None
 ) -> DataFrame:
-    """The rejects of a run written by :func:`write_run`, with their reasons."""
-    df = spark.read.parquet(output)
-    if month is not None:
-        df = df.filter(F.col("month") == month)
+    """The rejects of the latest run written by :func:`write_run`, with their reasons."""
+    df = read_latest_runs(spark, _place(output, month), RUN_SCHEMA)
     fields = [
         F.col(f"{c}_text").alias(c) if c in ("timestamp", "type", "size") else F.col(c)
         for c in RECORD_FIELDS
@@ -274,9 +272,19 @@ def read_run_rejects(
     return df.filter(F.col("outcome") == "rejected").select(*keep, *fields, "reject_reason")
 
 
-def read_strict_features(spark: SparkSession, output: str) -> DataFrame:
-    """The feature table of a strict run of :func:`run_sales_feature_job`."""
-    return spark.read.parquet(f"{output}/features").select(*[name for name, _ in FEATURE_COLUMNS])
+def write_strict_run(classified: DataFrame, output: str, month: str | None = None) -> None:
+    """Write the feature rows alone; the first rejected sale fails the run, which then leaves nothing.
+
+    Rows the grammar or the promotion rule drops never fail it.
+    """
+    checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
+    rows = checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS])
+    write_run_folder(classified.sparkSession, _place(f"{output}/features", month), rows.write.parquet)
+
+
+def read_strict_features(spark: SparkSession, output: str, month: str | None = None) -> DataFrame:
+    """The feature table of the latest strict run."""
+    return read_latest_runs(spark, _place(f"{output}/features", month), FEATURES_SCHEMA)
 
 
 def run_sales_feature_job(
@@ -289,27 +297,24 @@ def run_sales_feature_job(
 ) -> None:
     """Run the whole job and write its tables under ``output``.
 
-    ``output/dimension_keys``: rate and weather keys that repeat or carry a
-    null rate, and whether loading kept them.  ``output/sales``: the feature
-    rows and, beside them, the rejects with their reasons (see
-    :func:`write_run`).  In strict mode the first rejected sale fails the run
-    and the sales table is not committed.
+    ``output/sales``: the feature rows and, beside them, the rejects with their
+    reasons (see :func:`write_run`).  ``output/dimension_keys``: rate and weather
+    keys that repeat or carry a null rate, and whether loading kept them.  Monthly
+    runs keep both apart by month.  In strict mode the first rejected sale fails
+    the run; earlier output stays as it was.
     """
     from brewline.sources.dimensions import dimension_key_report, read_fx_rates, read_weather
 
     dims = load_dimensions(spark, inputs, month, rules)
+    classified = classify(log_fields(inputs.log(spark)), dims, rules)
+    if strict:
+        write_strict_run(classified, output, month)
+    else:
+        write_run(classified, f"{output}/sales", month=month)
     report = dimension_key_report(
         read_fx_rates(spark, inputs.fx_rates, month),
         read_weather(spark, inputs.weather, month),
         dims.rates.table,
         dims.weather.table,
     )
-    report.write.mode("overwrite").parquet(f"{output}/dimension_keys")
-    classified = classify(log_fields(inputs.log(spark)), dims, rules)
-    if strict:
-        checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
-        checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS]).write.mode(
-            "overwrite"
-        ).parquet(f"{output}/features")
-        return
-    write_run(classified, f"{output}/sales", month=month)
+    write_run_folder(spark, _place(f"{output}/dimension_keys", month), report.write.parquet)

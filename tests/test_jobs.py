@@ -27,6 +27,7 @@ from brewline.sources.dimensions import (
     load_weather,
 )
 from brewline.sources.sales import read_landed_text_files, read_sales_log
+from brewline.sources.runs import latest_runs
 from brewline.sources.sinks import write_text_records
 from brewline.streaming.sales_stream import read_stream_features, start_sales_feature_stream
 
@@ -117,7 +118,7 @@ def test_write_run_keeps_features_and_rejects_beside_each_other(spark, sf001):
     out = fresh_dir() + "/run"
     classified = classify_log(spark, SalesInputs.in_folder(sf001))
     write_run(classified, out)
-    assert sorted(p for p in os.listdir(out) if not p.startswith(("_", "."))) == [
+    assert sorted(p for p in os.listdir(latest_runs(spark, out)[0]) if not p.startswith(("_", "."))) == [
         "outcome=feature",
         "outcome=rejected",
     ]
@@ -208,15 +209,14 @@ def test_batch_job_writes_its_tables(spark, sf001):
     strict_out = fresh_dir() + "/strict"
     with pytest.raises(PySparkException):
         run_sales_feature_job(spark, SalesInputs.in_folder(sf001), strict_out, strict=True)
-    features = f"{strict_out}/features"
-    assert not os.path.exists(features) or not [f for f in os.listdir(features) if f.startswith("part-")]
+    assert not [name for _, _, names in os.walk(strict_out) for name in names]
 
 
 def test_flagship_query_writes_features_rejects_and_key_report(spark, sf001):
     out = fresh_dir() + "/flagship"
     features = FQ.sales_features(spark, sf001, output=out)
-    assert {"outcome=feature", "outcome=rejected"} <= set(os.listdir(f"{out}/sales"))
-    assert os.path.exists(f"{out}/dimension_keys/_SUCCESS")
+    assert {"outcome=feature", "outcome=rejected"} <= set(os.listdir(latest_runs(spark, f"{out}/sales")[0]))
+    assert len(latest_runs(spark, f"{out}/dimension_keys")) == 1
     assert features.count() == read_run_features(spark, f"{out}/sales").count() > 0
     assert FQ.sales_rejects(spark, sf001, output=out).count() == read_run_rejects(spark, f"{out}/sales").count()
 
@@ -226,3 +226,50 @@ def test_monthly_query_rerun_replaces_its_month(spark, sf001):
     first = FQ.monthly_sales_features(spark, sf001, output=out).count()
     again = FQ.monthly_sales_features(spark, sf001, output=out).count()
     assert first == again > 0
+
+
+def _tables(spark, source: str, lines: list[str], names=("sales_raw", "fx_rates", "weather", "currencies", "locations")) -> str:
+    """A folder with a made-up log of ``lines`` and links to the named tables."""
+    folder = fresh_dir()
+    rows = [("till.dat", k, dt.datetime(2024, 1, 3), line) for k, line in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, landed_at timestamp, value string").write.parquet(f"{folder}/sales_log.parquet")
+    for table in names:
+        os.symlink(f"{source}/{table}.parquet", f"{folder}/{table}.parquet")
+    return folder
+
+
+BAD_SIZE = TILL_LINES[0].replace("size='XL'", "size='Lg'")
+
+
+def test_reruns_replace_all_earlier_output(spark, sf001):
+    good, bad, junk = (_tables(spark, sf001, lines) for lines in (TILL_LINES, [BAD_SIZE], ["junk"]))
+    out = fresh_dir()
+    assert FQ.sales_rejects(spark, bad, output=out).count() == 1
+    assert FQ.sales_features(spark, good, output=out).count() == 2
+    assert read_run_rejects(spark, f"{out}/sales").count() == 0
+    months = fresh_dir()
+    for month in ("2024-01", "2024-02"):
+        FQ.monthly_sales_features(spark, good, month, months)
+    january = FQ.monthly_sales_features(spark, good, "2024-01", months).count()
+    assert january == 2 and FQ.monthly_sales_features(spark, bad, "2024-01", months).count() == 0
+    assert len(latest_runs(spark, f"{months}/dimension_keys")) == 2
+    assert FQ.sales_features(spark, junk, output=out).count() == FQ.sales_rejects(spark, junk, output=out).count() == 0
+
+
+def test_failed_strict_run_changes_nothing(spark, sf001):
+    good, bad, out = _tables(spark, sf001, TILL_LINES), _tables(spark, sf001, [BAD_SIZE]), fresh_dir()
+    before = FQ.sales_features_strict(spark, good, output=out)
+    files = sorted(name for _, _, names in os.walk(out) for name in names)
+    with pytest.raises(PySparkException):
+        FQ.sales_features_strict(spark, bad, output=out)
+    assert sorted(name for _, _, names in os.walk(out) for name in names) == files and before.count() == 2
+    with pytest.raises(PySparkException):
+        FQ.sales_features_from_fields(spark, sf001, strict=True)
+
+
+@pytest.mark.parametrize("query, tables", [("lookup_currency", ["currencies"]), ("lookup_location", ["locations"]), ("join_fx_rate", ["currencies", "fx_rates"]), ("join_weather", ["locations", "weather"])])
+def test_lookups_read_only_their_tables(spark, sf001, query, tables):
+    from brewline.plans import field_queries
+
+    folder = _tables(spark, sf001, TILL_LINES, ("sales_raw", *tables))
+    assert getattr(field_queries, query)(spark, folder).count() > 0
