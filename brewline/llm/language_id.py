@@ -185,7 +185,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Fit on a bounded sample of documents with known ``lang``: a passage from anywhere in each."""
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int")
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sample = balanced_sample(rows.select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("passage")), "lang", per_language)
+    sample = balanced_sample(rows.select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("passage")), "lang", per_language).toPandas().sort_values("doc_id", kind="stable")
     if not len(sample):
         raise ValueError("no document with a known language to learn from")
     return fit(sample["passage"].tolist(), sample["lang"].tolist())

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from brewline.llm.samples import balanced_sample
+from brewline.llm.samples import labelled_sample
 from brewline.llm.words import hash_words, split_words, text_slices
 
 SAMPLE_PER_LABEL = 5_000
@@ -179,8 +179,8 @@ def _score(batches: Iterator[pa.RecordBatch], model, threshold: float) -> Iterat
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
     """Fit on a bounded sample of the documents that ``labels`` (doc_id, quality) marks."""
-    rows = docs.select("doc_id", "text").join(labels.selectExpr("doc_id", "cast(quality AS int) AS quality"), "doc_id").where("quality IS NOT NULL")
-    sample = balanced_sample(rows.mapInArrow(_measure, "doc_id long, quality int, measures array<double>"), "quality", per_label)
+    rows = labelled_sample(docs, labels, "quality", per_label).select("doc_id", "text", "quality")
+    sample = rows.mapInArrow(_measure, "doc_id long, quality int, measures array<double>").toPandas().sort_values("doc_id", kind="stable")
     values = np.stack(sample["measures"].tolist()) if len(sample) else np.zeros((0, len(MEASURES)))
     return fit(values, sample["quality"].to_numpy(np.float64))
 

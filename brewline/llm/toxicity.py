@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from brewline.llm.samples import balanced_sample
+from brewline.llm.samples import labelled_sample
 from brewline.llm.words import hash_words, split_words, text_slices
 
 SAMPLE_PER_LABEL = 2_000
@@ -110,8 +110,7 @@ def _score(batches: Iterator[pa.RecordBatch], model, threshold: float) -> Iterat
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Model:
     """Fit on a bounded sample of the documents that ``labels`` (doc_id, toxic) marks."""
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where("text IS NOT NULL AND toxic IS NOT NULL")
-    sample = balanced_sample(rows, "toxic", per_label)
+    sample = labelled_sample(docs, labels, "toxic", per_label).toPandas().sort_values("doc_id", kind="stable")
     return fit(sample["text"].tolist(), sample["toxic"].to_numpy(np.int64) == 1)
 
 
