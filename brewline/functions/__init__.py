@@ -1,38 +1 @@
 """Column builders: each returns a ``pyspark.sql.Column`` made of Spark built-ins."""
-
-from brewline.functions.cities import fold_city
-from brewline.functions.encoding import label_slot, one_hot, vector_text
-from brewline.functions.grammar import matches_record, parts_fit, record_parts, whole_text
-from brewline.functions.prices import converted_price, local_amount
-from brewline.functions.records import key_value_record, sale_log_line
-from brewline.functions.text import is_missing_text, normalize_missing, parse_long
-from brewline.functions.timestamps import (
-    iso_local_text,
-    local_date,
-    local_time_fields,
-    local_timestamp_from_parts,
-    time_parts,
-)
-
-__all__ = [
-    "converted_price",
-    "fold_city",
-    "is_missing_text",
-    "iso_local_text",
-    "key_value_record",
-    "label_slot",
-    "local_amount",
-    "local_date",
-    "local_time_fields",
-    "local_timestamp_from_parts",
-    "matches_record",
-    "normalize_missing",
-    "one_hot",
-    "parse_long",
-    "parts_fit",
-    "record_parts",
-    "sale_log_line",
-    "time_parts",
-    "vector_text",
-    "whole_text",
-]

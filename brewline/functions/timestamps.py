@@ -22,7 +22,7 @@ def local_time_fields(
 
     The country picks its notation by exact name; one regex pass per row.  A
     text that does not fit its notation comes back unchanged, and another
-    country gives null.  Feed the result to :func:`local_timestamp_from_fields`
+    country gives null.  Feed the result to :func:`local_timestamp_from_parts`
     together with the original text.
     """
     ts, country = as_column(ts), as_column(country)

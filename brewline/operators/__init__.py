@@ -1,70 +1 @@
 """DataFrame -> DataFrame operators of the sales feature job."""
-
-from brewline.operators.cleaning import (
-    clean_field_rows,
-    clean_log_lines,
-    drop_promotions_without_user,
-    drop_record_lines,
-    has_promotion,
-    keep_record_lines,
-    normalize_promotions,
-    promotion_without_user,
-    split_record_fields,
-)
-from brewline.operators.features import scale_temperature, temperature_bounds
-from brewline.operators.lookups import (
-    attach_currency,
-    attach_fx_rate,
-    attach_location,
-    attach_weather,
-    bounded_broadcast,
-    broadcast_checked,
-)
-from brewline.operators.quality import (
-    add_reject_reason,
-    fail_on_reject,
-    failed_checks,
-    first_failure,
-    outcome,
-)
-from brewline.operators.standardize import (
-    add_amount,
-    add_city_key,
-    add_iso_timestamp,
-    add_local_timestamp,
-    add_size_vector,
-    add_type_vector,
-    standardize_sales,
-)
-
-__all__ = [
-    "add_amount",
-    "add_city_key",
-    "add_iso_timestamp",
-    "add_local_timestamp",
-    "add_reject_reason",
-    "add_size_vector",
-    "add_type_vector",
-    "attach_currency",
-    "attach_fx_rate",
-    "attach_location",
-    "attach_weather",
-    "bounded_broadcast",
-    "broadcast_checked",
-    "clean_field_rows",
-    "clean_log_lines",
-    "drop_promotions_without_user",
-    "drop_record_lines",
-    "fail_on_reject",
-    "failed_checks",
-    "first_failure",
-    "has_promotion",
-    "keep_record_lines",
-    "normalize_promotions",
-    "outcome",
-    "promotion_without_user",
-    "scale_temperature",
-    "split_record_fields",
-    "standardize_sales",
-    "temperature_bounds",
-]

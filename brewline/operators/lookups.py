@@ -19,15 +19,6 @@ from brewline.config import DEFAULT_RULES, SalesRules
 from brewline.functions.prices import RATE_TYPE
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint if it holds at most ``max_rows`` rows, else unchanged.
-
-    ``bound_by`` may name a table with at least as many rows as ``dim`` (e.g.
-    the raw feed that ``dim`` is loaded from), which is cheaper to count.
-    """
-    return broadcast_checked({"dim": (dim, bound_by)}, max_rows)["dim"]
-
-
 def broadcast_checked(
     dims: dict[str, tuple[DataFrame, DataFrame | None]], max_rows: int
 ) -> dict[str, DataFrame]:

@@ -73,11 +73,6 @@ def outcome(reason: Column, silent_drop: Column | None = None) -> Column:
     return F.when(silent_drop, F.lit("dropped_promotion")).otherwise(base)
 
 
-def add_reject_reason(sales: DataFrame, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``reject_reason``: the first failing check, or null for a valid sale."""
-    return sales.withColumn("reject_reason", first_failure(failed_checks(rules)))
-
-
 def fail_on_reject(
     classified: DataFrame,
     keep: Column,

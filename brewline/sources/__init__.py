@@ -1,47 +1 @@
 """Readers for the sales inputs and dimension tables, and the text sink."""
-
-from brewline.sources.dimensions import (
-    CURRENCIES_SCHEMA,
-    FX_RATES_SCHEMA,
-    LOCATIONS_SCHEMA,
-    WEATHER_SCHEMA,
-    LoadedDimension,
-    dimension_key_report,
-    load_fx_rates,
-    load_weather,
-    month_filter,
-    read_currencies,
-    read_fx_rates,
-    read_locations,
-    read_weather,
-)
-from brewline.sources.sales import (
-    SALES_LOG_SCHEMA,
-    SALES_RAW_SCHEMA,
-    read_landed_text_files,
-    read_sales_log,
-    read_sales_raw,
-)
-from brewline.sources.sinks import write_text_records
-
-__all__ = [
-    "CURRENCIES_SCHEMA",
-    "FX_RATES_SCHEMA",
-    "LOCATIONS_SCHEMA",
-    "SALES_LOG_SCHEMA",
-    "SALES_RAW_SCHEMA",
-    "WEATHER_SCHEMA",
-    "LoadedDimension",
-    "dimension_key_report",
-    "load_fx_rates",
-    "load_weather",
-    "month_filter",
-    "read_currencies",
-    "read_fx_rates",
-    "read_landed_text_files",
-    "read_locations",
-    "read_sales_log",
-    "read_sales_raw",
-    "read_weather",
-    "write_text_records",
-]

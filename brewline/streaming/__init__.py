@@ -1,15 +1 @@
 """The sales feature job as a Structured Streaming query over landing till files."""
-
-from brewline.streaming.sales_stream import (
-    read_landed_stream,
-    read_stream_features,
-    read_stream_rejects,
-    start_sales_feature_stream,
-)
-
-__all__ = [
-    "read_landed_stream",
-    "read_stream_features",
-    "read_stream_rejects",
-    "start_sales_feature_stream",
-]
