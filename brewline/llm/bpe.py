@@ -136,6 +136,8 @@ class Automaton:
 
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers; words of one length go together."""
+        if not words:
+            return []
         out: list[bytes] = [b""] * len(words)
         sizes = np.array([len(w) for w in words])
         order = np.argsort(sizes, kind="stable")

@@ -32,3 +32,10 @@ def test_same_ids_and_text_as_the_library(spark, path):
     digests = {tuple(r) for r in round_trip_digests(docs, path).collect()}
     assert digests == {(k, len(i), sha(np.array(i, "<u4").tobytes()), sha(library.decode(i, skip_special_tokens=False).encode())) for k, i in enumerate(wanted)}
     assert encode_documents(docs.limit(0), path).collect() == []
+
+
+@pytest.mark.parametrize("text", [None, "", "the same words again"])
+def test_batches_without_a_new_word(spark, path, text):
+    docs = spark.createDataFrame([(k, text) for k in range(600)], "doc_id long, text string").coalesce(1)
+    wanted = Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    assert [r.ids for r in encode_documents(docs, path).collect()] == [wanted] * 600
