@@ -203,10 +203,6 @@ class Codec:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
         self.known: dict[str, bytes] = {s: np.array([k], "<u4").tobytes() for s, k in automaton.special.items()}
 
-    def forget(self) -> None:
-        """Drop the words met so far."""
-        self.known = {s: self.known[s] for s in self.automaton.special}
-
     def _chunks(self, text: str) -> list[str]:
         """The text's pieces between spaces and line ends; no word reaches beyond one."""
         if self.specials and "<|" in text:
@@ -221,7 +217,7 @@ class Codec:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; a null text has none."""
         if len(self.known) > WORD_CACHE:
-            self.forget()
+            self.known = {s: self.known[s] for s in self.automaton.special}
         split = [self._chunks(t or "") for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
         words = [self.words(chunk) for chunk in new]
@@ -236,30 +232,8 @@ class Codec:
         return " ".join(map(self.automaton.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-_codecs: dict[int, Codec] = {}
-
-
-def _codec(automaton) -> Codec:
-    """One codec for each broadcast automaton and worker process."""
-    if automaton.id not in _codecs:
-        _codecs.clear()
-        _codecs[automaton.id] = Codec(automaton.value)
-    return _codecs[automaton.id]
-
-
-class _Shared:
-    """A broadcast automaton with the number that names it in a worker."""
-
-    def __init__(self, broadcast, number: int):
-        self.broadcast, self.id = broadcast, number
-
-    @property
-    def value(self) -> Automaton:
-        return self.broadcast.value
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], automaton: _Shared, digests: bool) -> Iterator[pa.RecordBatch]:
-    codec = _codec(automaton)
+def _encoded(batches: Iterator[pa.RecordBatch], automaton, digests: bool) -> Iterator[pa.RecordBatch]:
+    codec = Codec(automaton.value)  # of this task alone: the worker lives on, and its next task may need the memory
     for batch in batches:
         at = 0
         while at < len(batch):  # a few texts at a time, or one long text
@@ -280,7 +254,6 @@ def _encoded(batches: Iterator[pa.RecordBatch], automaton: _Shared, digests: boo
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(i) // 4 for i in ids)]), pa.int32()), values)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), sizes, lists], ["doc_id", "n_tokens", "ids"])
-    codec.forget()  # the worker lives on; its next task may need the memory for other work
 
 
 _made: dict[str, Automaton] = {}
@@ -297,8 +270,7 @@ def load_automaton(path: str) -> Automaton:
 
 
 def _run(docs: DataFrame, tokenizer: str, digests: bool, schema: str) -> DataFrame:
-    broadcast = docs.sparkSession.sparkContext.broadcast(load_automaton(tokenizer))
-    shared = _Shared(broadcast, id(broadcast))
+    shared = docs.sparkSession.sparkContext.broadcast(load_automaton(tokenizer))
     return docs.select("doc_id", "text").mapInArrow(partial(_encoded, automaton=shared, digests=digests), schema)
 
 
