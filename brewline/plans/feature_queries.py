@@ -27,7 +27,7 @@ from brewline.plans.sales_job import (
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
-from brewline.sources.sales import read_landed_text_files, spread_over_cores
+from brewline.sources.sales import spread_over_cores, till_text_lines
 from brewline.sources.sinks import write_text_records
 
 # Month used by the monthly run when none is given.
@@ -104,19 +104,25 @@ def sales_features_from_fields(
     return read_run_features(spark, f"{out}/sales")
 
 
+def sales_features_from_fields_strict(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The feature table of the field feed; any rejected sale fails the run, which then writes nothing."""
+    return sales_features_from_fields(spark, data_dir, output, strict=True)
+
+
 def sales_features_from_text(
     spark: SparkSession, landing_dir: str, data_dir: str, **reader_options: str
 ) -> DataFrame:
     """The feature table built from raw till text files instead of the landed-lines table.
 
     ``landing_dir`` holds the till files as the tills write them, one sale per
-    line; each file is cut into numbered lines (see
-    :func:`brewline.sources.sales.read_landed_text_files`, which also takes
-    ``reader_options``).  Rates, weather and code lists come from
+    line (see :func:`brewline.sources.sales.till_text_lines`);
+    ``reader_options`` go to the text reader.  Rates, weather and code lists come from
     ``data_dir``.  A till file that landed twice gives its sales twice: the
     job never de-duplicates.
     """
-    lines = spread_over_cores(read_landed_text_files(spark, landing_dir, **reader_options))
+    lines = spread_over_cores(till_text_lines(spark.read.options(**reader_options), landing_dir))
     return feature_rows(classify_lines(spark, lines, SalesInputs.in_folder(data_dir)))
 
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from brewline.config import RECORD_FIELDS
 
@@ -32,37 +33,32 @@ def read_sales_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SALES_RAW_SCHEMA).parquet(path)
 
 
-def read_landed_text_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Raw till files as log lines: one row per line, with file name and landing time.
+def till_text_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, number_lines: bool = False
+) -> DataFrame:
+    """Raw till files as log lines, from a batch or a stream reader.
 
-    Each file is read whole (till files hold a few hundred lines), cut at line
-    breaks (``\\n`` or ``\\r\\n``) and numbered from 1, so the result has the
-    :data:`SALES_LOG_SCHEMA` columns.  The landing time is the file's
-    modification time.  A final line break does not start an empty line.
-    Extra ``options`` go to the text reader (e.g. ``recursiveFileLookup``).
+    A line ends at ``\\n``, ``\\r`` or ``\\r\\n``; blank lines stay, and a final line
+    end starts no further line.  The landing time is the file's modification
+    time.  Large files are split among tasks, so ``line_no`` is null unless
+    ``number_lines`` asks for it: then each file is read whole by one task.
     """
-    files = spark.read.options(**options).text(path, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return (
-        files.select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            body.alias("body"),
-            (F.length("value") == 0).alias("empty_file"),
-        )
-        .filter(~F.col("empty_file"))
-        .select(
-            "file_name",
-            "landed_at",
-            F.posexplode(F.split("body", r"\r?\n", -1)).alias("pos", "value"),
-        )
-        .select(
-            "file_name",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            "landed_at",
-            "value",
-        )
+    file_columns = (
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+    if number_lines:
+        body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
+        lines = (
+            reader.text(path, wholetext=True)
+            .filter(F.length("value") > 0)
+            .select(*file_columns, F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("pos", "value"))
+        )
+        line_no = F.col("pos") + 1
+    else:
+        lines = reader.text(path).select(*file_columns, "value")
+        line_no = F.lit(None)
+    return lines.select("file_name", line_no.cast("bigint").alias("line_no"), "landed_at", "value")
 
 
 def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

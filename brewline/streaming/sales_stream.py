@@ -13,13 +13,12 @@ restarted job neither loses nor repeats lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from brewline.config import DEFAULT_RULES, SalesRules
 from brewline.plans.inputs import SalesInputs, load_dimensions
 from brewline.plans.sales_job import classify, log_fields, read_run_features, read_run_rejects, write_run
-from brewline.sources.sales import SALES_LOG_SCHEMA
+from brewline.sources.sales import SALES_LOG_SCHEMA, till_text_lines
 
 
 def read_landed_stream(
@@ -31,8 +30,7 @@ def read_landed_stream(
     """Landed log files as a stream of lines with file_name, line_no, landed_at and value.
 
     ``parquet`` files hold lines with the log schema already; ``text`` files
-    are raw till files, read whole and cut into numbered lines, with the
-    file's modification time as its landing time.
+    are raw till files (see :func:`brewline.sources.sales.till_text_lines`).
     """
     reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
@@ -41,22 +39,7 @@ def read_landed_stream(
         return reader.schema(SALES_LOG_SCHEMA).parquet(landing_dir)
     if file_format != "text":
         raise ValueError(f"unsupported landing format: {file_format}")
-    files = reader.text(landing_dir, wholetext=True)
-    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return (
-        files.filter(F.length("value") > 0)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "value"),
-        )
-        .select(
-            "file_name",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            "landed_at",
-            "value",
-        )
-    )
+    return till_text_lines(reader, landing_dir)
 
 
 def start_sales_feature_stream(

@@ -9,16 +9,25 @@ import datetime as dt
 from collections import Counter
 import os
 import tempfile
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from brewline.config import DEFAULT_RULES
 from brewline.operators.features import temperature_bounds
 from brewline.plans import feature_queries as FQ
 from brewline.plans.inputs import SalesInputs
-from brewline.plans.sales_job import classify_log, read_run_features, read_run_rejects, write_run
+from brewline.plans.sales_job import (
+    classify_lines,
+    classify_log,
+    feature_rows,
+    read_run_features,
+    read_run_rejects,
+    write_run,
+)
 from brewline.sources.dimensions import (
     FX_RATES_SCHEMA,
     WEATHER_SCHEMA,
@@ -26,7 +35,7 @@ from brewline.sources.dimensions import (
     load_fx_rates,
     load_weather,
 )
-from brewline.sources.sales import read_landed_text_files, read_sales_log
+from brewline.sources.sales import read_sales_log, spread_over_cores, till_text_lines
 from brewline.sources.runs import latest_runs
 from brewline.sources.sinks import write_text_records
 from brewline.streaming.sales_stream import read_stream_features, start_sales_feature_stream
@@ -164,12 +173,44 @@ TILL_LINES = [
 ]
 
 
-def test_read_landed_text_files_numbers_lines(spark):
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
+def test_till_files_are_read_line_by_line(spark, end):
     folder = fresh_dir()
-    _write_till_file(folder, "uk-till01.dat", TILL_LINES)
-    rows = read_landed_text_files(spark, folder).orderBy("line_no").collect()
-    assert [(r.line_no, r.value) for r in rows] == list(enumerate(TILL_LINES, start=1))
-    assert rows[0].file_name.endswith("uk-till01.dat") and rows[0].landed_at is not None
+    lines = ["", *TILL_LINES, "", " kept as it is \t", ""]
+    with open(f"{folder}/uk-till01.dat", "w", newline="") as f:
+        f.write("".join(line + end for line in lines))
+    numbered = till_text_lines(spark.read, folder, number_lines=True).orderBy("line_no").collect()
+    assert [(r.line_no, r.value) for r in numbered] == list(enumerate(lines, start=1))
+    plain = till_text_lines(spark.read, folder).collect()
+    assert Counter(r.value for r in plain) == Counter(lines)
+    assert all(r.file_name.endswith("uk-till01.dat") and r.landed_at and r.line_no is None for r in plain)
+
+
+def test_several_tasks_read_one_large_till_file(spark):
+    folder = fresh_dir()
+    lines = [f"line {k}" for k in range(20_000)]
+    with open(f"{folder}/large.dat", "w", newline="") as f:
+        f.write("\r\n".join(lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20001")
+    try:
+        rows = till_text_lines(spark.read, folder)
+        assert rows.rdd.getNumPartitions() > 4
+        assert sorted(r.value for r in rows.collect()) == sorted(lines)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_plans_for_small_and_large_inputs_give_the_same_rows(spark, sf001):
+    inputs = SalesInputs.in_folder(sf001)
+    bag = lambda df: Counter(map(str, df.collect()))
+    wanted = bag(feature_rows(classify_log(spark, inputs)))
+    large_lookups = replace(DEFAULT_RULES, max_broadcast_rows=0)
+    assert bag(feature_rows(classify_log(spark, inputs, rules=large_lookups))) == wanted
+    for spread in (False, True):
+        assert bag(feature_rows(classify_lines(spark, inputs.log(spark, spread=spread), inputs))) == wanted
+    log = inputs.log(spark, spread=False)
+    assert spread_over_cores(log, 1) is log and spread_over_cores(log, 5).rdd.getNumPartitions() == 5
 
 
 def test_features_from_text_files_keep_repeated_files(spark, sf001):
