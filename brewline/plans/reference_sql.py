@@ -505,3 +505,48 @@ WEATHER_GAPS_SQL = _gap_sql(
 FORMAT_RECORD_MAP_SQL = _LOG_CLASSIFIED + _RECORD_SELECT.replace("{column}", "record")
 
 TEXT_RECORD_LINES_SQL = _LOG_CLASSIFIED + _RECORD_SELECT.replace("{column}", "value")
+
+
+# One feature row per uuid, from the line that landed first.
+_SOLD_ONCE = (
+    _LOG_CLASSIFIED.rstrip()
+    + """,
+landed AS (SELECT DISTINCT file_name, line_no, landed_at FROM sales_log),
+sold AS (SELECT c.* FROM classified c JOIN landed USING (file_name, line_no)
+  WHERE reject_reason IS NULL AND NOT promo_drop
+  QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY landed_at, file_name, line_no) = 1)
+"""
+)
+
+INCREMENTAL_SALES_LOAD_SQL = _SOLD_ONCE + """SELECT file_name, line_no, uuid, local_ts AS timestamp, type_vector AS type,
+       size_vector AS size, price, price_base, offer, discount, user_id, country, city, temperature,
+       temperature_scaled FROM sold"""
+
+DAILY_SALES_REPORT_SQL = _SOLD_ONCE + """SELECT CAST(local_ts AS DATE) AS sale_date, country,
+       CAST(list_position(type_vector, 1) - 1 AS INTEGER) AS type_slot,
+       CAST(list_position(size_vector, 1) - 1 AS INTEGER) AS size_slot,
+       count(*) AS sales, sum(price_base) AS revenue_base FROM sold GROUP BY ALL"""
+
+DAILY_DEMAND_BY_TEMPERATURE_SQL = _SOLD_ONCE + """, days AS (
+  SELECT location, sale_date, count(*) AS n, min(temperature) AS t FROM sold GROUP BY ALL)
+SELECT location, count(*) AS days, CAST(sum(n) AS BIGINT) AS sales,
+       CASE WHEN min(t) < max(t) THEN regr_slope(n, t) END AS slope,
+       CASE WHEN min(t) < max(t) THEN regr_intercept(n, t) END AS intercept,
+       CASE WHEN min(t) < max(t) AND min(n) < max(n) THEN corr(n, t) END AS correlation
+FROM days GROUP BY location"""
+
+REPAIR_REJECTED_SALES_SQL = _LOG_CLASSIFIED.rstrip() + """,
+late AS (SELECT c.* EXCLUDE (temperature, temperature_scaled, price_base), f.rate AS last_rate, f.date AS rate_date,
+    w.temperature AS temperature, w.date AS weather_date
+  FROM (SELECT * FROM classified WHERE NOT promo_drop AND reject_reason IN
+    ('missing_fx_day', 'missing_fx_currency', 'missing_weather_day', 'missing_weather_location')) c
+  ASOF LEFT JOIN fx_loaded f ON c.currency = f.currency AND c.sale_date >= f.date
+  ASOF LEFT JOIN wx_loaded w ON c.location = w.location AND c.sale_date >= w.date)
+SELECT file_name, line_no, uuid, local_ts AS timestamp, type_vector AS type, size_vector AS size, price,
+       CAST(amount * CASE WHEN country = 'UK' THEN 1 ELSE last_rate END AS DECIMAL(38, 10)) AS price_base,
+       offer, discount, user_id, country, city, temperature,
+       (temperature - (SELECT min(temperature) FROM wx_loaded))
+         / (SELECT max(temperature) - min(temperature) FROM wx_loaded) AS temperature_scaled,
+       CASE WHEN country <> 'UK' THEN rate_date END AS rate_date, weather_date
+FROM late WHERE (country = 'UK' OR last_rate IS NOT NULL) AND temperature IS NOT NULL
+  AND amount IS NOT NULL AND type_vector IS NOT NULL AND size_vector IS NOT NULL"""
