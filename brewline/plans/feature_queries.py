@@ -12,6 +12,7 @@ from brewline.operators.standardize import add_city_key, add_local_timestamp
 from brewline.plans.inputs import SalesInputs, load_dimensions
 from brewline.plans.log_queries import FIRST_THREE_CHECKS
 from brewline.plans.sales_job import (
+    KEY_REPORT_SCHEMA,
     classify_field_feed,
     classify_lines,
     classify_log,
@@ -27,6 +28,7 @@ from brewline.plans.sales_job import (
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
+from brewline.sources.runs import read_latest_runs
 from brewline.sources.sales import spread_over_cores, till_text_lines
 from brewline.sources.sinks import write_text_records
 
@@ -62,6 +64,28 @@ def sales_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
     return read_run_rejects(spark, f"{out}/sales")
 
 
+def sales_feature_job_output(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every row of the three tables that one run of the batch job stores, for inspection.
+
+    ``output`` names the table.  The raw time, type and size of rejects stand in columns of
+    their own, since the feature table has encoded ones under the same names.
+    """
+    out = _run_folder(spark, output)
+    run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out)
+    features = read_run_features(spark, f"{out}/sales")
+    rejects = read_run_rejects(spark, f"{out}/sales").withColumnsRenamed(
+        {name: f"raw_{name}" for name in ("timestamp", "type", "size")}
+    )
+    keys = read_latest_runs(spark, f"{out}/dimension_keys", KEY_REPORT_SCHEMA)
+    every = features.withColumn("output", F.lit("features"))
+    for name, table in (("rejects", rejects), ("dimension_keys", keys)):
+        every = every.unionByName(table.withColumn("output", F.lit(name)), allowMissingColumns=True)
+    return every.select(
+        "output", "file_name", "line_no", *features.columns,
+        "raw_timestamp", "raw_type", "raw_size", "reject_reason", *keys.columns,
+    )
+
+
 def sales_features_strict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature table, but any rejected sale fails the whole run (the original error mode).
 

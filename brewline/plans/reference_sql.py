@@ -550,3 +550,14 @@ SELECT file_name, line_no, uuid, local_ts AS timestamp, type_vector AS type, siz
        CASE WHEN country <> 'UK' THEN rate_date END AS rate_date, weather_date
 FROM late WHERE (country = 'UK' OR last_rate IS NOT NULL) AND temperature IS NOT NULL
   AND amount IS NOT NULL AND type_vector IS NOT NULL AND size_vector IS NOT NULL"""
+
+
+SALES_FEATURE_JOB_OUTPUT_SQL = f"""SELECT output, file_name, line_no, uuid, timestamp, type, size, price, price_base,
+       offer, discount, user_id, country, city, temperature, temperature_scaled, raw_timestamp, raw_type, raw_size,
+       reject_reason, table_name, date, code, row_count, distinct_rows, kept
+FROM (SELECT 'features' AS output, * FROM ({SALES_FEATURES_SQL})
+  UNION ALL BY NAME
+  SELECT 'rejects' AS output, * EXCLUDE (timestamp, type, size), timestamp AS raw_timestamp, type AS raw_type,
+         size AS raw_size FROM ({SALES_REJECTS_SQL})
+  UNION ALL BY NAME
+  SELECT 'dimension_keys' AS output, * FROM ({DIMENSION_KEY_CHECK_SQL}))"""

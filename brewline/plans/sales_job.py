@@ -208,14 +208,14 @@ def record_text(features: DataFrame) -> DataFrame:
     return features.select(key_value_record(pairs).alias("record"))
 
 
-# Columns of a written run: feature columns, then each reject's keys and raw text.
-RUN_SCHEMA = (
+FEATURES_SCHEMA = (
     "uuid string, timestamp timestamp_ntz, type array<int>, size array<int>, price string, "
     "price_base decimal(38,10), offer string, discount string, user_id string, country string, "
-    "city string, temperature double, temperature_scaled double, file_name string, line_no bigint, "
-    "timestamp_text string, type_text string, size_text string, reject_reason string, outcome string"
+    "city string, temperature double, temperature_scaled double"
+)
+KEY_REPORT_SCHEMA = (
+    "table_name string, date date, code string, row_count bigint, distinct_rows bigint, kept boolean"
 )
-FEATURES_SCHEMA = RUN_SCHEMA[: RUN_SCHEMA.index(", file_name")]
 
 
 def _place(folder: str, month: str | None) -> str:
@@ -228,48 +228,37 @@ def write_run(
     keep: tuple[str, ...] = LOG_KEYS,
     month: str | None = None,
 ) -> None:
-    """Write one run's feature rows and rejects in a single pass over the input.
-
-    Both go into one Parquet table partitioned by ``outcome`` (``feature`` and
-    ``rejected``), so the rejects sit beside the feature rows and the log is
-    read and parsed once.  The run replaces all earlier output in ``output``,
-    or, with ``month``, all of that month's (see
-    :mod:`brewline.sources.runs`).  Rows the promotion rule drops are not
-    written.
+    """Write one run's tables ``features`` and ``rejects``, each with its own columns alone.
+
+    The classified sales are kept until both are written, so the log is read and
+    parsed once.  The run replaces all earlier output in ``output``, or, with
+    ``month``, all of that month's (see :mod:`brewline.sources.runs`).  Rows the
+    promotion rule drops are not written.
     """
-    feature_cols = [F.col(src).alias(name) for name, src in FEATURE_COLUMNS]
-    rows = classified.filter(F.col("outcome") != "dropped_promotion").select(
-        *feature_cols,
-        *[F.col(k) for k in keep],
-        F.col("timestamp").alias("timestamp_text"),
-        F.col("type").alias("type_text"),
-        F.col("size").alias("size_text"),
-        "reject_reason",
-        "outcome",
-    )
-    write_run_folder(
-        classified.sparkSession,
-        _place(output, month),
-        rows.write.partitionBy("outcome").parquet,
-    )
+    used = dict.fromkeys([*keep, *RECORD_FIELDS, *[src for _, src in FEATURE_COLUMNS], "reject_reason", "outcome"])
+    rows = classified.filter(F.col("outcome") != "dropped_promotion").select(*used).persist()
+
+    def write(run: str) -> None:
+        feature_rows(rows).write.parquet(f"{run}/features")
+        reject_rows(rows, keep).write.parquet(f"{run}/rejects")
+
+    try:
+        write_run_folder(classified.sparkSession, _place(output, month), write)
+    finally:
+        rows.unpersist()
 
 
 def read_run_features(spark: SparkSession, output: str, month: str | None = None) -> DataFrame:
     """The feature table of the latest run written by :func:`write_run`."""
-    df = read_latest_runs(spark, _place(output, month), RUN_SCHEMA)
-    return df.filter(F.col("outcome") == "feature").select(*[name for name, _ in FEATURE_COLUMNS])
+    return read_latest_runs(spark, _place(output, month), FEATURES_SCHEMA, "features")
 
 
 def read_run_rejects(
     spark: SparkSession, output: str, keep: tuple[str, ...] = LOG_KEYS, month: str | None = None
 ) -> DataFrame:
     """The rejects of the latest run written by :func:`write_run`, with their reasons."""
-    df = read_latest_runs(spark, _place(output, month), RUN_SCHEMA)
-    fields = [
-        F.col(f"{c}_text").alias(c) if c in ("timestamp", "type", "size") else F.col(c)
-        for c in RECORD_FIELDS
-    ]
-    return df.filter(F.col("outcome") == "rejected").select(*keep, *fields, "reject_reason")
+    columns = [f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in (*keep, *RECORD_FIELDS, "reject_reason")]
+    return read_latest_runs(spark, _place(output, month), ", ".join(columns), "rejects")
 
 
 def write_strict_run(classified: DataFrame, output: str, month: str | None = None) -> None:
@@ -297,7 +286,7 @@ def run_sales_feature_job(
 ) -> None:
     """Run the whole job and write its tables under ``output``.
 
-    ``output/sales``: the feature rows and, beside them, the rejects with their
+    ``output/sales``: the tables of feature rows and of rejects with their
     reasons (see :func:`write_run`).  ``output/dimension_keys``: rate and weather
     keys that repeat or carry a null rate, and whether loading kept them.  Monthly
     runs keep both apart by month.  In strict mode the first rejected sale fails

@@ -128,9 +128,12 @@ def test_write_run_keeps_features_and_rejects_beside_each_other(spark, sf001):
     classified = classify_log(spark, SalesInputs.in_folder(sf001))
     write_run(classified, out)
     assert sorted(p for p in os.listdir(latest_runs(spark, out)[0]) if not p.startswith(("_", "."))) == [
-        "outcome=feature",
-        "outcome=rejected",
+        "features",
+        "rejects",
     ]
+    run = latest_runs(spark, out)[0]
+    assert spark.read.parquet(f"{run}/features").columns == FQ.sales_features(spark, sf001).columns
+    assert spark.read.parquet(f"{run}/rejects").columns == FQ.sales_rejects(spark, sf001).columns
     assert read_run_features(spark, out).count() == FQ.sales_features(spark, sf001).count()
     got = sorted(map(tuple, read_run_rejects(spark, out).collect()), key=str)
     want = sorted(map(tuple, FQ.sales_rejects(spark, sf001).collect()), key=str)
@@ -256,7 +259,7 @@ def test_batch_job_writes_its_tables(spark, sf001):
 def test_flagship_query_writes_features_rejects_and_key_report(spark, sf001):
     out = fresh_dir() + "/flagship"
     features = FQ.sales_features(spark, sf001, output=out)
-    assert {"outcome=feature", "outcome=rejected"} <= set(os.listdir(latest_runs(spark, f"{out}/sales")[0]))
+    assert {"features", "rejects"} <= set(os.listdir(latest_runs(spark, f"{out}/sales")[0]))
     assert len(latest_runs(spark, f"{out}/dimension_keys")) == 1
     assert features.count() == read_run_features(spark, f"{out}/sales").count() > 0
     assert FQ.sales_rejects(spark, sf001, output=out).count() == read_run_rejects(spark, f"{out}/sales").count()
