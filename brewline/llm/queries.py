@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewline.llm import bpe, decontamination, jaccard_join, language_id, nearest, quality, substring_dedup, toxicity, url_filter, warc
+from brewline.llm import (
+    bpe, byte_bpe, decontamination, hard_negatives, jaccard_join, language_id, nearest, quality,
+    substring_dedup, token_alignment, toxicity, url_filter, warc,
+)
 from brewline.llm.url_filter import Rule
 
 URL_RULES = [
@@ -18,6 +21,11 @@ URL_RULES = [
 ]
 
 
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -76,9 +84,27 @@ def substring_dedup_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe.round_trip_digests(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return bpe.round_trip_digests(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as read back from the archives that it was written to."""
     return warc.archive_round_trip(table(spark, folder, "pages"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; every seventh one has its label moved by one, as a share of wrong labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, folder, "embeddings").withColumn("label", moved))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    docs = table(spark, folder, "documents")
+    aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    return byte_bpe.round_trip_digests(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
