@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 KNOWN_PARTS = 500_000
 KNOWN_PAIRS = 500_000
 KNOWN_STRETCHES = 500_000
-STRETCH_BYTES = 8
+STRETCH_BYTES = 12
 TEXTS_AT_ONCE = 256
 CHARACTERS_AT_ONCE = 2_000_000
 DECODED_AT_ONCE = 1 << 16

@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from brewline.llm.byte_bpe import TextEncoder, text_groups
 from brewline.llm.components import saved
 from brewline.llm.splitting import parts_between_gaps
 
-KNOWN_PARTS = 400_000
+KNOWN_PARTS = 600_000
 BROADCAST_PAIRS = 1_000_000
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
@@ -90,7 +92,11 @@ class Aligner:
         self.gaps = not any(b" " in p.lstrip(b" ") for p in self.pieces)
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (self.first.tree.tokens, self.pieces)]
         self.labels = [b"%d%c" % (k, c) for n, ends in zip(map(len, self.sizes), (b",|", b",;")) for k in range(n) for c in ends]
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.changed: set[str] = set()
 
     def _parts(self, text: str) -> list[str]:
         """The parts of `` text``, without the space that each begins with."""
@@ -100,20 +106,23 @@ class Aligner:
         return [head[1:], *parts] if head else parts
 
     def _learn(self, parts: list[str]) -> None:
+        first, second = self.known
         for part, ids in zip(parts, self.second.encode(parts, num_threads=1)):
-            same = b"".join(map(self.pieces.__getitem__, ids)) == b" " + part.encode()
-            self.known[part] = (self.first.encode_part(" " + part), np.array(ids, "<u4").tobytes()) if same else (b"", b"")
+            spaced = " " + part
+            if b"".join(map(self.pieces.__getitem__, ids)) != spaced.encode():
+                self.changed.add(part)
+            first[part], second[part] = self.first.encode_part(spaced), array("I", ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Both tokenizers' ids of each text with a space before it; none where either changes its bytes."""
-        if len(self.known) > KNOWN_PARTS:
-            self.known = {}
+        if len(self.known[0]) > KNOWN_PARTS:
+            self._forget()
         split = [self._parts(text) if text else [] for text in texts]
-        self._learn(list({p for parts in split for p in parts}.difference(self.known)))
+        self._learn(list(set(chain.from_iterable(split)).difference(self.known[0])))
         for parts in split:
-            found = [self.known[p] for p in parts]
-            changed = any(not a for a, _ in found)
-            yield tuple(np.frombuffer(b"" if changed else b"".join(ids), "<u4").astype(np.int64) for ids in (zip(*found) if found else ((), ())))
+            if not self.changed.isdisjoint(parts):
+                parts = []
+            yield tuple(np.frombuffer(b"".join(map(ids.__getitem__, parts)), "<u4").astype(np.int64) for ids in self.known)
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The groups as text, ``a1,a2|b1;a3|b2``, and each link as one number."""
