@@ -29,6 +29,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from brewline.llm.memory import frees_memory, in_small_batches
+from brewline.llm.splitting import piece_finder
+
 WORD_CACHE = 250_000
 CELLS = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -199,7 +202,7 @@ class Codec:
 
     def __init__(self, automaton: Automaton):
         self.automaton = automaton
-        self.words = regex.compile(automaton.split_pattern).findall
+        self.words = piece_finder(automaton.split_pattern)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
         self.known: dict[str, bytes] = {s: np.array([k], "<u4").tobytes() for s, k in automaton.special.items()}
 
@@ -232,6 +235,7 @@ class Codec:
         return " ".join(map(self.automaton.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@frees_memory
 def _encoded(batches: Iterator[pa.RecordBatch], automaton, digests: bool) -> Iterator[pa.RecordBatch]:
     codec = Codec(automaton.value)  # of this task alone: the worker lives on, and its next task may need the memory
     for batch in batches:
@@ -271,7 +275,7 @@ def load_automaton(path: str) -> Automaton:
 
 def _run(docs: DataFrame, tokenizer: str, digests: bool, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(load_automaton(tokenizer))
-    return docs.select("doc_id", "text").mapInArrow(partial(_encoded, automaton=shared, digests=digests), schema)
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_encoded, automaton=shared, digests=digests), schema)
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from brewline.llm.memory import frees_memory, in_small_batches
 from brewline.llm.splitting import parts_between_gaps, piece_finder
 
 # How texts are split before encoding: contractions, words, numbers, signs, white space.
@@ -174,6 +175,7 @@ def text_groups(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[st
         at += count
 
 
+@frees_memory
 def _encoded(batches: Iterator[pa.RecordBatch], ranks, digests: bool) -> Iterator[pa.RecordBatch]:
     encoder = TextEncoder(ranks.value)
     for batch in batches:
@@ -193,7 +195,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks, digests: bool) -> Iterato
 
 def _run(docs: DataFrame, ranks_file: str, digests: bool, schema: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
-    return docs.select("doc_id", "text").mapInArrow(partial(_encoded, ranks=ranks, digests=digests), schema)
+    return in_small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_encoded, ranks=ranks, digests=digests), schema)
 
 
 def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:

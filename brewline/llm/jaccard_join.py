@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewline.llm.components import connected_components, saved
+from brewline.llm.memory import frees_memory, in_small_batches
 from brewline.llm.words import mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
@@ -57,12 +58,14 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Array,
             yield batch.column("doc_id")[first:last], shingle_sets(data, offsets, n)
 
 
+@frees_memory
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sets in _sets(batches, SHINGLE_WORDS):
         sizes = pa.array([len(s) for s in sets], pa.int64())
         yield pa.RecordBatch.from_arrays([ids, sizes, pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "content"])
 
 
+@frees_memory
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several distinct texts of a group have, with their number."""
 
@@ -89,19 +92,21 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     They only set the order in which a document's shingles are compared; any
     order gives the same links, so this bounded list needs no exact counts.
     """
-    rows = (
-        docs.mapInArrow(_repeats, "shingle long, n long")
-        .groupBy("shingle").agg(F.sum("n").alias("n"))
-        .where("n >= 8")
-        .orderBy(F.desc("n"), "shingle")
-        .limit(FREQUENT_SHINGLES)
-        .toPandas()
-    )
+    counts = docs.mapInArrow(_repeats, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 8")
+    counts = saved(counts.withColumn("level", F.floor(8 * F.log2("n"))), "shingle-counts")
+    least, total = None, 0
+    for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):  # a few hundred levels at most
+        total += size
+        if total > FREQUENT_SHINGLES:
+            break
+        least = level
+    rows = counts.where(F.col("level") >= F.lit(least)).select("shingle", "n").toPandas()
     grams = rows["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(grams)
     return grams[order], rows["n"].to_numpy(np.int64)[order]
 
 
+@frees_memory
 def _rare_shingles(batches: Iterator[pa.RecordBatch], similarity: float, frequent) -> Iterator[pa.RecordBatch]:
     """Each distinct set's rarest shingles: ``need`` of them are common to any linked pair.
 
@@ -125,6 +130,7 @@ def _rare_shingles(batches: Iterator[pa.RecordBatch], similarity: float, frequen
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out[0]).view(np.int64)), pa.array(np.concatenate(out[1])), pa.array(np.concatenate(out[2]))], ["shingle", "content", "need"])
 
 
+@frees_memory
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs within each shingle's region, which arrives in order; a large region gives a star instead.
 
@@ -173,6 +179,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from inner(*held)
 
 
+@frees_memory
 def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column("text")):
@@ -305,7 +312,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     of ``docs`` are ignored.
     """
     spark: SparkSession = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs.select("doc_id", "text"))
     summary = saved(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, content long"), "summaries")
     copies = summary.where("doc_id IS NOT NULL AND content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.samples import balanced_sample
+from brewline.llm.memory import frees_memory, in_small_batches
 from brewline.llm.words import text_slices
 
 UNDETERMINED = "und"
@@ -169,25 +170,30 @@ def _judge(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[tuple[pa
             yield part, np.where(readable, chances.argmax(1), len(model.languages)), np.where(readable, np.clip(chances.max(1), 0, 1), 0.0)
 
 
+@frees_memory
 def _predict(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     names = np.array([*model.value.languages, UNDETERMINED])
     for part, best, score in _judge(batches, model.value):
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names[best].tolist(), pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
 
+@frees_memory
 def _keep(batches: Iterator[pa.RecordBatch], model, least: float) -> Iterator[pa.RecordBatch]:
     for part, _, score in _judge(batches, model.value):
         kept = part.filter(pa.array(score >= least))
         yield kept.select([n for n in part.schema.names if n != "readable"])
 
 
-def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Fit on a bounded sample of documents with known ``lang``: a passage from anywhere in each."""
+def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model | None:
+    """Fit on a bounded sample of documents with known ``lang``: a passage from anywhere in each.
+
+    None, if no document with letters states its language, as in an empty table.
+    """
     start = 1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))).cast("int")
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = balanced_sample(rows.select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("passage")), "lang", per_language).toPandas().sort_values("doc_id", kind="stable")
     if not len(sample):
-        raise ValueError("no document with a known language to learn from")
+        return None
     return fit(sample["passage"].tolist(), sample["lang"].tolist())
 
 
@@ -195,16 +201,24 @@ def _readable() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
 
 
-def identify(docs: DataFrame, model: Model) -> DataFrame:
+def identify(docs: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` (its probability) of each document, over its whole text.
 
     A text that is null or has no letter is ``und`` with score 0.  Each row is judged on its own.
+    Without a model every text is ``und``.  Further columns of ``docs`` are ignored.
     """
+    if model is None:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("doc_id", "text", _readable()).mapInArrow(partial(_predict, model=shared), "doc_id long, lang_pred string, score double")
+    return in_small_batches(docs.select("doc_id", "text", _readable())).mapInArrow(partial(_predict, model=shared), "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: Model, least: float = 0.3) -> DataFrame:
-    """The documents whose language is known with a score of at least ``least``; columns stay as they are."""
+def keep_identified(docs: DataFrame, model: Model | None, least: float = 0.3) -> DataFrame:
+    """The documents whose language is known with a score of at least ``least``; columns stay as they are.
+
+    Without a model nothing speaks against a text with letters, so all of those stay.
+    """
+    if model is None:
+        return docs.where(_readable())
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select("*", _readable()).mapInArrow(partial(_keep, model=shared, least=least), docs.schema)
+    return in_small_batches(docs.select("*", _readable())).mapInArrow(partial(_keep, model=shared, least=least), docs.schema)

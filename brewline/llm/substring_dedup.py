@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.components import saved
+from brewline.llm.memory import free_unused, frees_memory, in_small_batches
 from brewline.llm.words import gram_hashes, hash_words, mix, split_words, text_slices, whole_grams
 
 WINDOW_WORDS = 13
@@ -48,6 +49,7 @@ def _in_runs(runs: pa.Array, bounds: np.ndarray, before: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+@frees_memory
 def _send(batches: Iterator[pa.RecordBatch], words: int, key_bytes: int, buckets: int, before: int | None) -> Iterator[pa.RecordBatch]:
     """Windows of ``words`` words, by bucket; with ``before``, only those around each text's runs."""
     for batch in batches:
@@ -151,7 +153,10 @@ def repeated_runs(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
 
     def found(rows: DataFrame, words: int, key_bytes: int, anchor: int, before: int | None) -> DataFrame:
         def meet(table: pa.Table) -> pa.Table:
-            return _meet(table, key_bytes, anchor, shares)
+            try:
+                return _meet(table, key_bytes, anchor, shares)
+            finally:
+                free_unused()
 
         def join_runs(table: pa.Table) -> pa.Table:
             return _join_runs(table, words)
@@ -164,6 +169,7 @@ def repeated_runs(docs: DataFrame, n: int = WINDOW_WORDS) -> DataFrame:
     return found(_with_runs(docs, hits, "inner"), n, 8, 0, n - block)
 
 
+@frees_memory
 def _cut(batches: Iterator[pa.RecordBatch], digest: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts, removed, kept = [], [], []
@@ -202,7 +208,7 @@ def remove_repeats(docs: DataFrame, n: int = WINDOW_WORDS, digest: bool = False,
     doc_id don't count as earlier than each other.  Of further columns, those in ``carry``
     come along after doc_id and the others are ignored.
     """
-    rows = docs.select("doc_id", *carry, "text", F.hash("text").alias("content"))
+    rows = in_small_batches(docs.select("doc_id", *carry, "text", F.hash("text").alias("content")))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes if name not in ("text", "content"))
     joined = _with_runs(rows, repeated_runs(rows, n), "left").select("doc_id", *carry, "text", "content", "runs")
     return joined.mapInArrow(partial(_cut, digest=digest), f"{schema}, n_words long, n_removed long, kept string")

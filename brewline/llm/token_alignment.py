@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from brewline.llm.bpe import byte_characters
 from brewline.llm.byte_bpe import TextEncoder, text_groups
 from brewline.llm.components import saved
+from brewline.llm.memory import frees_memory, in_small_batches
 from brewline.llm.splitting import parts_between_gaps
 
 KNOWN_PARTS = 600_000
@@ -140,6 +141,7 @@ class Aligner:
         return b"".join(map(self.labels.__getitem__, labels.tolist()))[:-1], (a[at_a] << 32) | b[at_b]
 
 
+@frees_memory
 def _aligned(batches: Iterator[pa.RecordBatch], ranks, model, digest: bool) -> Iterator[pa.RecordBatch]:
     aligner = Aligner(ranks.value, model.value)
     names = ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"]
@@ -175,7 +177,7 @@ def align_documents(docs: DataFrame, tokenizer: str, model: str, digest: bool =
     context = docs.sparkSession.sparkContext
     with open(model, "rb") as file:
         shared = {"ranks": context.broadcast(byte_level_ranks(tokenizer)), "model": context.broadcast(file.read())}
-    aligned = docs.select("doc_id", "text").mapInArrow(partial(_aligned, **shared, digest=digest), _ALIGNED)
+    aligned = in_small_batches(docs.select("doc_id", "text")).mapInArrow(partial(_aligned, **shared, digest=digest), _ALIGNED)
     aligned = saved(aligned.withColumn("row", F.monotonically_increasing_id()), "alignments")
 
     links = aligned.select("row", F.inline(F.arrays_zip("pairs", "times")).alias("pair", "n"))

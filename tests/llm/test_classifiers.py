@@ -49,6 +49,8 @@ def test_languages(spark, sf001, odd_docs):
 
 def test_no_documents(odd_docs):
     none = odd_docs.limit(0)
-    with pytest.raises(ValueError):
-        language_id.train(none.withColumn("lang", F.lit("en")))
+    model = language_id.train(none.withColumn("lang", F.lit("en")))
+    assert language_id.identify(none, model).collect() == []
+    assert {(r.lang_pred, r.score) for r in language_id.identify(odd_docs, model).collect()} == {("und", 0.0)}
+    assert sorted(r.doc_id or 0 for r in language_id.keep_identified(odd_docs, model).collect()) == [0, 5, 7, 7]
     assert quality.train(none, none.select("doc_id", F.lit(1).alias("quality"))).score(np.zeros((1, len(quality.MEASURES)))) == 0.5

@@ -36,3 +36,11 @@ def test_stages(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/2").where("doc_id = 106").select(F.size(F.split("text", r"\s+"))).first()[0] == pytest.approx(80, abs=1)
     assert kept["benchmark_decontamination"] == kept["bpe_encoding"] == [*clean, 105, 106]
     assert run(spark, str(tmp_path)).count() == 82
+
+
+def test_no_documents(spark, tmp_path):
+    from corpus_pipeline import run
+
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "an item of the benchmark")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert run(spark, str(tmp_path)).collect() == []
