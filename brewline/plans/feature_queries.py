@@ -12,23 +12,20 @@ from brewline.operators.standardize import add_city_key, add_local_timestamp
 from brewline.plans.inputs import SalesInputs, load_dimensions
 from brewline.plans.log_queries import FIRST_THREE_CHECKS
 from brewline.plans.sales_job import (
-    KEY_REPORT_SCHEMA,
     classify_field_feed,
     classify_lines,
     classify_log,
     feature_rows,
     read_run_features,
+    read_run_key_report,
     read_run_rejects,
-    read_strict_features,
     record_text,
     run_sales_feature_job,
     stage_counts,
     write_run,
-    write_strict_run,
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
-from brewline.sources.runs import read_latest_runs
 from brewline.sources.sales import spread_over_cores, till_text_lines
 from brewline.sources.sinks import write_text_records
 
@@ -76,7 +73,7 @@ def sales_feature_job_output(spark: SparkSession, data_dir: str, output: str | N
     rejects = read_run_rejects(spark, f"{out}/sales").withColumnsRenamed(
         {name: f"raw_{name}" for name in ("timestamp", "type", "size")}
     )
-    keys = read_latest_runs(spark, f"{out}/dimension_keys", KEY_REPORT_SCHEMA)
+    keys = read_run_key_report(spark, f"{out}/sales")
     every = features.withColumn("output", F.lit("features"))
     for name, table in (("rejects", rejects), ("dimension_keys", keys)):
         every = every.unionByName(table.withColumn("output", F.lit(name)), allowMissingColumns=True)
@@ -94,7 +91,7 @@ def sales_features_strict(spark: SparkSession, data_dir: str, output: str | None
     """
     out = _run_folder(spark, output)
     run_sales_feature_job(spark, SalesInputs.in_folder(data_dir), out, strict=True)
-    return read_strict_features(spark, out)
+    return read_run_features(spark, f"{out}/sales")
 
 
 def monthly_sales_features(
@@ -121,10 +118,7 @@ def sales_features_from_fields(
     """
     out = _run_folder(spark, output)
     classified = classify_field_feed(spark, SalesInputs.in_folder(data_dir))
-    if strict:
-        write_strict_run(classified, out)
-        return read_strict_features(spark, out)
-    write_run(classified, f"{out}/sales", keep=())
+    write_run(classified, f"{out}/sales", keep=(), strict=strict)
     return read_run_features(spark, f"{out}/sales")
 
 

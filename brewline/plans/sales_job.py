@@ -36,6 +36,7 @@ from brewline.operators.lookups import (
 from brewline.operators.quality import fail_on_reject, failed_checks, first_failure, outcome
 from brewline.operators.standardize import standardize_sales
 from brewline.plans.inputs import Dimensions, SalesInputs, load_dimensions
+from brewline.sources.dimensions import dimension_key_report, read_fx_rates, read_weather
 from brewline.sources.runs import read_latest_runs, write_run_folder
 
 LOG_KEYS = ("file_name", "line_no")
@@ -227,53 +228,56 @@ def write_run(
     output: str,
     keep: tuple[str, ...] = LOG_KEYS,
     month: str | None = None,
+    strict: bool = False,
+    key_report: DataFrame | None = None,
 ) -> None:
-    """Write one run's tables ``features`` and ``rejects``, each with its own columns alone.
+    """Write one run's tables ``features`` and ``rejects``, and ``dimension_keys`` where given.
+
+    They become visible together and replace all earlier output of whole runs in
+    ``output`` or, with ``month``, that of the month's runs; the two never mix (see
+    :mod:`brewline.sources.runs`).  Rows the promotion rule drops are not written.  In
+    strict mode the first rejected sale fails the run, which then leaves nothing.
 
-    The classified sales are kept until both are written, so the log is read and
-    parsed once.  The run replaces all earlier output in ``output``, or, with
-    ``month``, all of that month's (see :mod:`brewline.sources.runs`).  Rows the
-    promotion rule drops are not written.
+    Each table is a pass over the log of its own: parsing twice costs less than a copy
+    of all sales on the executors, and a lost executor costs only its tasks.
     """
-    used = dict.fromkeys([*keep, *RECORD_FIELDS, *[src for _, src in FEATURE_COLUMNS], "reject_reason", "outcome"])
-    rows = classified.filter(F.col("outcome") != "dropped_promotion").select(*used).persist()
+    features, rejects = feature_rows(classified), reject_rows(classified, keep)
+    if strict:
+        checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
+        features = checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS])
+        rejects = rejects.limit(0)
 
     def write(run: str) -> None:
-        feature_rows(rows).write.parquet(f"{run}/features")
-        reject_rows(rows, keep).write.parquet(f"{run}/rejects")
+        features.write.parquet(f"{run}/features")
+        rejects.write.parquet(f"{run}/rejects")
+        if key_report is not None:
+            key_report.write.parquet(f"{run}/dimension_keys")
 
-    try:
-        write_run_folder(classified.sparkSession, _place(output, month), write)
-    finally:
-        rows.unpersist()
+    write_run_folder(classified.sparkSession, _place(output, month), write)
 
 
-def read_run_features(spark: SparkSession, output: str, month: str | None = None) -> DataFrame:
-    """The feature table of the latest run written by :func:`write_run`."""
-    return read_latest_runs(spark, _place(output, month), FEATURES_SCHEMA, "features")
+def read_run_features(
+    spark: SparkSession, output: str, month: str | None = None, parts: str | None = None
+) -> DataFrame:
+    """The feature table of the latest run written by :func:`write_run`, or of all ``parts`` of a stream."""
+    return read_latest_runs(spark, _place(output, month), FEATURES_SCHEMA, "features", parts)
 
 
 def read_run_rejects(
-    spark: SparkSession, output: str, keep: tuple[str, ...] = LOG_KEYS, month: str | None = None
+    spark: SparkSession,
+    output: str,
+    keep: tuple[str, ...] = LOG_KEYS,
+    month: str | None = None,
+    parts: str | None = None,
 ) -> DataFrame:
     """The rejects of the latest run written by :func:`write_run`, with their reasons."""
     columns = [f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in (*keep, *RECORD_FIELDS, "reject_reason")]
-    return read_latest_runs(spark, _place(output, month), ", ".join(columns), "rejects")
-
+    return read_latest_runs(spark, _place(output, month), ", ".join(columns), "rejects", parts)
 
-def write_strict_run(classified: DataFrame, output: str, month: str | None = None) -> None:
-    """Write the feature rows alone; the first rejected sale fails the run, which then leaves nothing.
-
-    Rows the grammar or the promotion rule drops never fail it.
-    """
-    checked = fail_on_reject(classified, F.col("outcome") == F.lit("feature"))
-    rows = checked.select(*[F.col(src).alias(name) for name, src in FEATURE_COLUMNS])
-    write_run_folder(classified.sparkSession, _place(f"{output}/features", month), rows.write.parquet)
 
-
-def read_strict_features(spark: SparkSession, output: str, month: str | None = None) -> DataFrame:
-    """The feature table of the latest strict run."""
-    return read_latest_runs(spark, _place(f"{output}/features", month), FEATURES_SCHEMA)
+def read_run_key_report(spark: SparkSession, output: str, month: str | None = None) -> DataFrame:
+    """The report on repeated and null dimension keys of the latest run of the whole job."""
+    return read_latest_runs(spark, _place(output, month), KEY_REPORT_SCHEMA, "dimension_keys")
 
 
 def run_sales_feature_job(
@@ -284,26 +288,17 @@ def run_sales_feature_job(
     strict: bool = False,
     rules: SalesRules = DEFAULT_RULES,
 ) -> None:
-    """Run the whole job and write its tables under ``output``.
+    """Run the whole job and write its tables as one run in ``output/sales`` (see :func:`write_run`).
 
-    ``output/sales``: the tables of feature rows and of rejects with their
-    reasons (see :func:`write_run`).  ``output/dimension_keys``: rate and weather
-    keys that repeat or carry a null rate, and whether loading kept them.  Monthly
-    runs keep both apart by month.  In strict mode the first rejected sale fails
-    the run; earlier output stays as it was.
+    The key report lists rate and weather keys that repeat or carry a null rate, and
+    whether loading kept them.
     """
-    from brewline.sources.dimensions import dimension_key_report, read_fx_rates, read_weather
-
     dims = load_dimensions(spark, inputs, month, rules)
     classified = classify(log_fields(inputs.log(spark)), dims, rules)
-    if strict:
-        write_strict_run(classified, output, month)
-    else:
-        write_run(classified, f"{output}/sales", month=month)
     report = dimension_key_report(
         read_fx_rates(spark, inputs.fx_rates, month),
         read_weather(spark, inputs.weather, month),
         dims.rates.table,
         dims.weather.table,
     )
-    write_run_folder(spark, _place(f"{output}/dimension_keys", month), report.write.parquet)
+    write_run(classified, f"{output}/sales", month=month, strict=strict, key_report=report)

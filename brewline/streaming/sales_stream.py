@@ -74,9 +74,9 @@ def start_sales_feature_stream(
 
 def read_stream_features(spark: SparkSession, output_dir: str) -> DataFrame:
     """All feature rows the stream has written so far."""
-    return read_run_features(spark, output_dir)
+    return read_run_features(spark, output_dir, parts="batch")
 
 
 def read_stream_rejects(spark: SparkSession, output_dir: str) -> DataFrame:
     """All rejected rows, with their reasons, that the stream has written so far."""
-    return read_run_rejects(spark, output_dir)
+    return read_run_rejects(spark, output_dir, parts="batch")

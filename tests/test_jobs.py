@@ -25,6 +25,7 @@ from brewline.plans.sales_job import (
     classify_log,
     feature_rows,
     read_run_features,
+    read_run_key_report,
     read_run_rejects,
     write_run,
 )
@@ -249,7 +250,7 @@ def test_batch_job_writes_its_tables(spark, sf001):
     out = fresh_dir() + "/job"
     run_sales_feature_job(spark, SalesInputs.in_folder(sf001), out)
     assert read_run_features(spark, f"{out}/sales").count() == FQ.sales_features(spark, sf001).count()
-    assert spark.read.parquet(f"{out}/dimension_keys").count() > 0
+    assert read_run_key_report(spark, f"{out}/sales").count() > 0
     strict_out = fresh_dir() + "/strict"
     with pytest.raises(PySparkException):
         run_sales_feature_job(spark, SalesInputs.in_folder(sf001), strict_out, strict=True)
@@ -259,8 +260,7 @@ def test_batch_job_writes_its_tables(spark, sf001):
 def test_flagship_query_writes_features_rejects_and_key_report(spark, sf001):
     out = fresh_dir() + "/flagship"
     features = FQ.sales_features(spark, sf001, output=out)
-    assert {"features", "rejects"} <= set(os.listdir(latest_runs(spark, f"{out}/sales")[0]))
-    assert len(latest_runs(spark, f"{out}/dimension_keys")) == 1
+    assert {"features", "rejects", "dimension_keys"} <= set(os.listdir(latest_runs(spark, f"{out}/sales")[0]))
     assert features.count() == read_run_features(spark, f"{out}/sales").count() > 0
     assert FQ.sales_rejects(spark, sf001, output=out).count() == read_run_rejects(spark, f"{out}/sales").count()
 
@@ -296,10 +296,19 @@ def test_reruns_replace_all_earlier_output(spark, sf001):
         FQ.monthly_sales_features(spark, good, month, months)
     january = FQ.monthly_sales_features(spark, good, "2024-01", months).count()
     assert january == 2 and FQ.monthly_sales_features(spark, bad, "2024-01", months).count() == 0
-    assert len(latest_runs(spark, f"{months}/dimension_keys")) == 2
+    assert len(latest_runs(spark, f"{months}/sales", "month")) == 2
     assert FQ.sales_features(spark, junk, output=out).count() == FQ.sales_rejects(spark, junk, output=out).count() == 0
 
 
+def test_whole_and_monthly_runs_in_one_folder_never_mix(spark, sf001):
+    good, one, out = _tables(spark, sf001, TILL_LINES), _tables(spark, sf001, [TILL_LINES[0], BAD_SIZE]), fresh_dir()
+    assert FQ.sales_features(spark, good, output=out).count() == 2
+    assert FQ.monthly_sales_features(spark, good, "2024-01", out).count() == 2
+    assert FQ.sales_features(spark, one, output=out).count() == 1
+    assert read_run_rejects(spark, f"{out}/sales").count() == 1
+    assert read_run_features(spark, f"{out}/sales", "2024-01").count() == 2
+
+
 def test_failed_strict_run_changes_nothing(spark, sf001):
     good, bad, out = _tables(spark, sf001, TILL_LINES), _tables(spark, sf001, [BAD_SIZE]), fresh_dir()
     before = FQ.sales_features_strict(spark, good, output=out)
