@@ -99,11 +99,14 @@ class Automaton:
         # Labels that leave the same states are one kind of arc; states with the same arcs are one state.
         random = np.random.default_rng(3)
         _, first, self.arc = np.unique(_sums(may.T, random), return_index=True, return_inverse=True)
-        rows = np.unpackbits(may[:, first], axis=0, bitorder="little")[: (~final).sum()]
-        _, first, kinds = np.unique(_sums(rows, random), return_index=True, return_inverse=True)
+        packed, count = may[:, first], int((~final).sum())
+        del may  # the largest table by far
+        sums = [_sums(np.unpackbits(packed[k : k + 64], axis=0, bitorder="little"), np.random.default_rng(4)) for k in range(0, len(packed), 64)]
+        _, first, kinds = np.unique(np.concatenate(sums)[:count], return_index=True, return_inverse=True)
         self.state = np.full(len(self.labels) + 1, len(first), np.int32)  # the last: the start of a word
         self.state[:-1][~final] = kinds
-        table = np.packbits(np.vstack([rows[first], np.ones((1, rows.shape[1]), np.uint8)]), axis=1, bitorder="little")
+        rows = packed[first >> 3] >> (first & 7).astype(np.uint8)[:, None] & np.uint8(1)
+        table = np.packbits(np.vstack([rows, np.ones((1, rows.shape[1]), np.uint8)]), axis=1, bitorder="little")
         self.follows, self.row_bytes = table.ravel(), table.shape[1]
 
     def _may_follow(self, last: np.ndarray, label: np.ndarray) -> np.ndarray:
