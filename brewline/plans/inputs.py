@@ -91,6 +91,12 @@ class Dimensions:
     def bounds(self) -> DataFrame:
         return temperature_bounds(self.weather.table, self.rules.empty_weather_bounds)
 
+    def with_rates(self, rates: DataFrame) -> Dimensions:
+        """The same dimensions with ``rates`` (date, currency, rate) in place of the loaded ones."""
+        other = Dimensions(self._spark, self._inputs, self._month, self.rules)
+        other.rates, other._raw_rates = LoadedDimension(rates, rates.limit(0)), rates
+        return other
+
     def _table(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         """A lookup table and, where loading can only drop rows, the feed that bounds it."""
         if name == "currencies":
