@@ -46,14 +46,16 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_log_lines(SalesInputs.in_folder(data_dir).log(spark))
 
 
+def timed_sales(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Cleaned sales of ``lines`` that pass the user, country and time checks, with ``local_ts``."""
+    return add_local_timestamp(clean_log_lines(lines, keep)).filter(passes(FIRST_THREE_CHECKS))
+
+
 def local_sale_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sales passing the user, country and time checks, with their local time.
 
     Needs no dimension table: the first three checks look at the sale alone.
     """
-    timed = add_local_timestamp(clean_log_lines(SalesInputs.in_folder(data_dir).log(spark)))
-    passing = timed.filter(passes(FIRST_THREE_CHECKS))
-    return add_iso_timestamp(passing).select(
+    return add_iso_timestamp(timed_sales(SalesInputs.in_folder(data_dir).log(spark))).select(
         "file_name", "line_no", "uuid", "country", "local_ts", "iso_timestamp"
     )
-

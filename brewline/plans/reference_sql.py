@@ -535,6 +535,39 @@ SELECT location, count(*) AS days, CAST(sum(n) AS BIGINT) AS sales,
        CASE WHEN min(t) < max(t) AND min(n) < max(n) THEN corr(n, t) END AS correlation
 FROM days GROUP BY location"""
 
+_KNOWN_CUSTOMERS = _SOLD_ONCE + """, known AS (
+  SELECT *, CAST(local_ts AS DATE) AS day, TRY_CAST(user_id AS BIGINT) AS customer_id FROM sold
+  WHERE regexp_full_match(user_id, '[0-9]+') AND TRY_CAST(user_id AS BIGINT) > 0)
+"""
+
+ACTIVE_CUSTOMERS_EXACT_SQL = _KNOWN_CUSTOMERS + """
+SELECT d.day AS sale_date,
+       count(DISTINCT customer_id) FILTER (WHERE k.day = d.day) AS customers_1d,
+       count(DISTINCT customer_id) FILTER (WHERE k.day > d.day - 7) AS customers_7d,
+       count(DISTINCT customer_id) AS customers_30d
+FROM (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM known) d
+LEFT JOIN known k ON k.day BETWEEN d.day - 29 AND d.day GROUP BY d.day"""
+
+BOUGHT_TOGETHER_SQL = _KNOWN_CUSTOMERS + """, bits AS (
+  SELECT customer_id, day, 4 * (list_position(type_vector, 1) - 1) + list_position(size_vector, 1) - 1 AS bit FROM known),
+baskets AS (SELECT mask, count(*) AS n FROM (
+  SELECT customer_id, day, bit_or(1 << CAST(bit AS INTEGER)) AS mask FROM bits GROUP BY ALL) GROUP BY mask),
+total AS (SELECT sum(n) AS n FROM baskets),
+sets AS (SELECT s.mask, sum(b.n) AS n FROM range(1, 65536) s(mask) JOIN baskets b ON b.mask & s.mask = s.mask
+  GROUP BY s.mask HAVING 1000 * sum(b.n) >= (SELECT n FROM total))
+SELECT string_agg(printf('%d-%d', i.bit // 4, i.bit % 4), ',' ORDER BY i.bit) AS products, CAST(s.n AS BIGINT) AS baskets,
+       s.n / t.n AS share, (s.n / t.n) / product(one.n / t.n) AS lift
+FROM sets s, total t, range(16) i(bit), sets one
+WHERE bit_count(s.mask) > 1 AND s.mask & (1 << CAST(i.bit AS INTEGER)) > 0 AND one.mask = 1 << CAST(i.bit AS INTEGER)
+GROUP BY s.mask, s.n, t.n"""
+
+DAILY_SALES_BY_LOCATION_SQL = _SOLD_ONCE + """, days AS (SELECT location, sale_date, count(*) AS n FROM sold GROUP BY ALL),
+wanted AS (SELECT location, CAST(last - i AS DATE) AS sale_date
+  FROM (SELECT DISTINCT location FROM days), (SELECT max(sale_date) AS last FROM days), (SELECT CAST(range AS INTEGER) AS i FROM range(84)))
+SELECT w.location, w.sale_date, coalesce(a.n, 0) AS sales, coalesce(b.n, 0) AS last_week_sales FROM wanted w
+LEFT JOIN days a ON a.location = w.location AND a.sale_date = w.sale_date
+LEFT JOIN days b ON b.location = w.location AND b.sale_date = w.sale_date - 7"""
+
 REPAIR_REJECTED_SALES_SQL = _LOG_CLASSIFIED.rstrip() + """,
 late AS (SELECT c.* EXCLUDE (temperature, temperature_scaled, price_base), f.rate AS last_rate, f.date AS rate_date,
     w.temperature AS temperature, w.date AS weather_date
