@@ -32,7 +32,7 @@ from brewline.llm.words import gram_hashes, hash_words, mix, split_words, text_s
 
 WINDOW_WORDS = 13
 BLOCK = 1 << 16
-BROADCAST_DOCUMENTS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
 _RUNS = "doc_id long, content int, runs array<int>"
 _FOUND = "share int, ids binary, contents binary, counts binary, places binary"
@@ -140,8 +140,9 @@ def _join_runs(table: pa.Table, words: int) -> pa.Table:
 
 
 def _with_runs(docs: DataFrame, runs: DataFrame, how: str) -> DataFrame:
-    """Join a document's runs to it; few enough are sent to every task instead of moving the texts."""
-    small = runs.count() <= BROADCAST_DOCUMENTS
+    """Join a document's runs to it; runs of few bytes are sent to every task instead of moving the texts."""
+    size = runs.agg(F.sum(F.size("runs") * F.lit(4).cast("long") + 32)).first()[0] or 0
+    small = size <= BROADCAST_BYTES
     return docs.join(F.broadcast(runs) if small else runs, ["doc_id", "content"], how)
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from brewline.llm import substring_dedup
 from brewline.llm.substring_dedup import remove_repeats
 
 SCHEMA = "doc_id long, text string, runs string, content int"
@@ -39,8 +40,10 @@ def brute(docs: list[tuple], n: int) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("n", [13, 6])
-def test_same_words_go(spark, n):
+@pytest.mark.parametrize("n, limit", [(13, 64 << 20), (6, 64 << 20), (13, 0)])
+def test_same_words_go(spark, monkeypatch, n, limit):
+    """With a limit of 0 bytes nothing is broadcast by hint."""
+    monkeypatch.setattr(substring_dedup, "BROADCAST_BYTES", limit)
     data = rows(n)
     docs = spark.createDataFrame(data, SCHEMA)
     key = lambda r: tuple((x is not None, x) for x in r)
