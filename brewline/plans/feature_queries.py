@@ -16,6 +16,7 @@ from brewline.plans.sales_job import (
     classify_lines,
     classify_log,
     feature_rows,
+    lost_lines,
     read_run_features,
     read_run_key_report,
     read_run_rejects,
@@ -26,6 +27,7 @@ from brewline.plans.sales_job import (
 )
 from brewline.operators.cleaning import clean_log_lines
 from brewline.session import new_folder
+from brewline.sources.landed_text import read_landed_text
 from brewline.sources.sales import spread_over_cores, till_text_lines
 from brewline.sources.sinks import write_text_records
 
@@ -144,6 +146,21 @@ def sales_features_from_text(
     return feature_rows(classify_lines(spark, lines, SalesInputs.in_folder(data_dir)))
 
 
+def lost_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the log table that gave no feature row, with its file, number and reason."""
+    inputs = SalesInputs.in_folder(data_dir)
+    return lost_lines(inputs.log(spark), load_dimensions(spark, inputs))
+
+
+def lost_text_lines(spark: SparkSession, landed: str, data_dir: str) -> DataFrame:
+    """The same for raw text files, stored in ``landed`` by :func:`brewline.sources.landed_text.land_text_files`.
+
+    Rates, weather and code lists come from ``data_dir``.
+    """
+    lines = spread_over_cores(read_landed_text(spark, landed))
+    return lost_lines(lines, load_dimensions(spark, SalesInputs.in_folder(data_dir)))
+
+
 def sales_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, dropped by the grammar and the promotion rule, rejected per reason, and out."""
     return stage_counts(spark, SalesInputs.in_folder(data_dir))

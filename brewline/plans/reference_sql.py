@@ -442,6 +442,15 @@ SALES_REJECTS_SQL = (
 FROM classified WHERE reject_reason IS NOT NULL AND NOT promo_drop"""
 )
 
+LOST_LOG_LINES_SQL = (
+    _LOG_CLASSIFIED
+    + """SELECT file_name, line_no, value, 'dropped_grammar' AS reason FROM log_parsed WHERE NOT coalesce(grammar_ok, false)
+UNION ALL
+SELECT c.file_name, c.line_no, l.value, CASE WHEN c.promo_drop THEN 'dropped_promotion' ELSE c.reject_reason END
+FROM classified c JOIN (SELECT DISTINCT file_name, line_no, value FROM log_parsed) l USING (file_name, line_no)
+WHERE c.promo_drop OR c.reject_reason IS NOT NULL"""
+)
+
 SALES_FEATURES_FROM_FIELDS_SQL = _RAW_CLASSIFIED + _FEATURE_SELECT
 
 MONTHLY_SALES_FEATURES_SQL = SALES_FEATURES_SQL.replace(

@@ -141,19 +141,15 @@ def classify_field_feed(
     return classify(normalize_promotions(inputs.raw(spark)), dims, rules)
 
 
-def stage_counts(
-    spark: SparkSession, inputs: SalesInputs, rules: SalesRules = DEFAULT_RULES
+def classify_every_line(
+    lines: DataFrame, dims: Dimensions, rules: SalesRules = DEFAULT_RULES, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Reconciliation of one run: rows in, dropped per step, rejected per reason, out.
-
-    Every log line is classified (lines the grammar drops carry null fields),
-    then a single global aggregate counts each stage; partial aggregation
-    leaves one row per task to combine, whatever the data size.
+    """Like :func:`classify`, but no line is left out: those that the grammar drops have
+    the outcome ``dropped_grammar`` and null fields.  ``keep`` names columns of ``lines`` to carry.
     """
-    dims = load_dimensions(spark, inputs, None, rules)
-    lines = inputs.log(spark)
-    parts = add_columns_once(lines.select("value"), {"_fields": record_parts("value")})
+    parts = add_columns_once(lines.select("value", *[c for c in keep if c != "value"]), {"_fields": record_parts("value")})
     fields = parts.select(
+        *keep,
         parts_fit("_fields").alias("_grammar_ok"),
         *[
             F.when(parts_fit("_fields"), F.get(F.col("_fields"), i)).alias(name)
@@ -161,7 +157,33 @@ def stage_counts(
         ],
     )
     classified = classify(normalize_promotions(fields), dims, rules)
-    stage = F.when(~F.col("_grammar_ok"), F.lit("dropped_grammar")).otherwise(F.col("outcome"))
+    return classified.withColumn(
+        "outcome", F.when(~F.col("_grammar_ok"), F.lit("dropped_grammar")).otherwise(F.col("outcome"))
+    )
+
+
+def lost_lines(lines: DataFrame, dims: Dimensions, rules: SalesRules = DEFAULT_RULES) -> DataFrame:
+    """Every line that gives no feature row: file_name, line_no, value and the reason.
+
+    The reason is ``dropped_grammar``, ``dropped_promotion`` or the first quality check that the sale fails.
+    """
+    every = classify_every_line(lines, dims, rules, keep=(*LOG_KEYS, "value"))
+    reason = F.when(F.col("outcome") == "rejected", F.col("reject_reason")).otherwise(F.col("outcome"))
+    return every.filter(F.col("outcome") != "feature").select(*LOG_KEYS, "value", reason.alias("reason"))
+
+
+def stage_counts(
+    spark: SparkSession, inputs: SalesInputs, rules: SalesRules = DEFAULT_RULES
+) -> DataFrame:
+    """Reconciliation of one run: rows in, dropped per step, rejected per reason, out.
+
+    Every log line is classified,
+    then a single global aggregate counts each stage; partial aggregation
+    leaves one row per task to combine, whatever the data size.
+    """
+    dims = load_dimensions(spark, inputs, None, rules)
+    classified = classify_every_line(inputs.log(spark), dims, rules)
+    stage = F.col("outcome")
     labels: list[tuple[str, str, Column]] = [
         ("input", "", F.lit(True)),
         ("dropped_grammar", "", stage == "dropped_grammar"),

@@ -33,32 +33,20 @@ def read_sales_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SALES_RAW_SCHEMA).parquet(path)
 
 
-def till_text_lines(
-    reader: DataFrameReader | DataStreamReader, path: str, number_lines: bool = False
-) -> DataFrame:
+def till_text_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Raw till files as log lines, from a batch or a stream reader.
 
     A line ends at ``\\n``, ``\\r`` or ``\\r\\n``; blank lines stay, and a final line
     end starts no further line.  The landing time is the file's modification
-    time.  Large files are split among tasks, so ``line_no`` is null unless
-    ``number_lines`` asks for it: then each file is read whole by one task.
+    time.  Large files are split among tasks, so ``line_no`` is null;
+    :mod:`brewline.sources.landed_text` numbers the lines of stored files.
     """
-    file_columns = (
+    return reader.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
+        "value",
     )
-    if number_lines:
-        body = F.regexp_replace("value", r"(\r\n|\r|\n)\z", "")
-        lines = (
-            reader.text(path, wholetext=True)
-            .filter(F.length("value") > 0)
-            .select(*file_columns, F.posexplode(F.split(body, r"\r\n|\r|\n", -1)).alias("pos", "value"))
-        )
-        line_no = F.col("pos") + 1
-    else:
-        lines = reader.text(path).select(*file_columns, "value")
-        line_no = F.lit(None)
-    return lines.select("file_name", line_no.cast("bigint").alias("line_no"), "landed_at", "value")
 
 
 def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

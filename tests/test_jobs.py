@@ -36,6 +36,7 @@ from brewline.sources.dimensions import (
     load_fx_rates,
     load_weather,
 )
+from brewline.sources.landed_text import land_text_files, read_landed_text
 from brewline.sources.sales import read_sales_log, spread_over_cores, till_text_lines
 from brewline.sources.runs import latest_runs
 from brewline.sources.sinks import write_text_records
@@ -183,24 +184,32 @@ def test_till_files_are_read_line_by_line(spark, end):
     lines = ["", *TILL_LINES, "", " kept as it is \t", ""]
     with open(f"{folder}/uk-till01.dat", "w", newline="") as f:
         f.write("".join(line + end for line in lines))
-    numbered = till_text_lines(spark.read, folder, number_lines=True).orderBy("line_no").collect()
+    land_text_files(spark, spark.read, folder, landed := fresh_dir())
+    numbered = read_landed_text(spark, landed).orderBy("line_no").collect()
     assert [(r.line_no, r.value) for r in numbered] == list(enumerate(lines, start=1))
     plain = till_text_lines(spark.read, folder).collect()
     assert Counter(r.value for r in plain) == Counter(lines)
     assert all(r.file_name.endswith("uk-till01.dat") and r.landed_at and r.line_no is None for r in plain)
 
 
-def test_several_tasks_read_one_large_till_file(spark):
+@pytest.mark.parametrize("end", ["\n", "\r", "\r\n"])
+def test_several_tasks_read_one_large_till_file(spark, end):
     folder = fresh_dir()
-    lines = [f"line {k}" for k in range(20_000)]
+    lines = [f"line {k}" if k % 7 else "" for k in range(20_000)]
     with open(f"{folder}/large.dat", "w", newline="") as f:
-        f.write("\r\n".join(lines))
+        f.write(end.join([*lines, "last"]))
+    with open(f"{folder}/small.dat", "w", newline="") as f:
+        f.write("only")
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "20001")
     try:
         rows = till_text_lines(spark.read, folder)
         assert rows.rdd.getNumPartitions() > 4
-        assert sorted(r.value for r in rows.collect()) == sorted(lines)
+        assert sorted(r.value for r in rows.collect()) == sorted([*lines, "last", "only"])
+        land_text_files(spark, spark.read, folder, landed := fresh_dir())
+        numbered = read_landed_text(spark, landed).orderBy("file_name", "line_no").collect()
+        wanted = [*enumerate([*lines, "last"], start=1), (1, "only")]
+        assert [(r.line_no, r.value) for r in numbered] == wanted
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
