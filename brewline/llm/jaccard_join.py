@@ -6,7 +6,9 @@ of at least ``similarity``.  The join goes from coarse to fine:
 1. *Neighbourhoods.*  Every shingle is the pivot of a small region: the
    documents that have it among their rarest shingles.  A linked pair must share
    several of those, so pairs that share too few are ruled out, and what is left
-   falls into neighbourhoods.  No document meets one outside its own.
+   falls into neighbourhoods.  No document meets one outside its own.  A large
+   region only brings together documents that have several shingles with large
+   regions, so a common phrase connects no unrelated texts.
 2. *Voronoi regions.*  A neighbourhood too large for one task is divided by
    pivot documents.  Each document goes to its nearest pivot, and also to every
    pivot that is at most twice the link distance further away: by the triangle
@@ -26,7 +28,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewline.llm.components import connected_components, saved
@@ -34,7 +36,7 @@ from brewline.llm.memory import frees_memory, in_small_batches
 from brewline.llm.words import mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
-PAIRED_MEMBERS = 64
+PAIRED_MEMBERS = 32
 REGION_ROWS = 2_000
 REGION_SHINGLES = 4_000_000
 PIVOTS = 8
@@ -44,8 +46,6 @@ FREQUENT_SHINGLES = 500_000
 GROUP_SHINGLES = 3_000_000
 BROADCAST_ROWS = 1_000_000
 
-_MANY = 1 << 40
-
 
 def _fingerprint(grams: np.ndarray) -> int:
     """One signed 64-bit value for a set of shingles."""
@@ -106,9 +106,14 @@ def _frequent(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return grams[order], rows["n"].to_numpy(np.int64)[order]
 
 
+def _needed(sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of its rarest shingles a set of each size shares with any linked one that is no smaller."""
+    return np.minimum(3 + sizes // 20, np.ceil(similarity * sizes - 1e-9).astype(np.int64))
+
+
 @frees_memory
 def _rare_shingles(batches: Iterator[pa.RecordBatch], similarity: float, frequent) -> Iterator[pa.RecordBatch]:
-    """Each distinct set's rarest shingles: ``need`` of them are common to any linked pair.
+    """Each distinct set's rarest shingles, with its size: :func:`_needed` of them are common to any linked pair.
 
     With |x & y| >= similarity * |x|, the k first common shingles lie among the
     first |x| - ceil(similarity * |x|) + k of x, in any order shared by all sets.
@@ -118,44 +123,55 @@ def _rare_shingles(batches: Iterator[pa.RecordBatch], similarity: float, frequen
         out: tuple[list, list, list] = ([], [], [])
         for content, grams in {_fingerprint(s): s for s in sets if len(s)}.items():
             overlap = int(np.ceil(similarity * len(grams) - 1e-9))
-            need = min(1 + len(grams) // 20, overlap)
+            size = len(grams)
             if len(known):
                 at = np.searchsorted(known, grams).clip(max=len(known) - 1)
                 grams = grams[np.argsort(np.where(known[at] == grams, counts[at], 0), kind="stable")]
-            rare = grams[: len(grams) - overlap + need]
+            rare = grams[: size - overlap + int(_needed(np.array(size), similarity))]
             out[0].append(rare)
             out[1].append(np.full(len(rare), content, np.int64))
-            out[2].append(np.full(len(rare), need, np.int32))
+            out[2].append(np.full(len(rare), size, np.int32))
         if out[0]:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out[0]).view(np.int64)), pa.array(np.concatenate(out[1])), pa.array(np.concatenate(out[2]))], ["shingle", "content", "need"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out[0]).view(np.int64)), pa.array(np.concatenate(out[1])), pa.array(np.concatenate(out[2]))], ["shingle", "content", "size"])
 
 
 @frees_memory
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs within each shingle's region, which arrives in order; a large region gives a star instead.
+def _pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) within each shingle's region, which arrives in order; a large region gives its members instead.
 
+    Of the shingles that a linked pair must share, either half have small regions,
+    and the pair comes up ``need`` times here; or more than half have large ones, and
+    both sets are among the members (a: the set, b: the shingle, shared: 0) of at least
+    ``need`` large regions.  Sets of too different sizes can't link and are no pair.
     Memory stays at one batch and ``PAIRED_MEMBERS`` rows, however large a region is.
     """
     held = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)]
-    star, root = None, 0
+    star = None
 
-    def edges(a, b, need, shared):
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(need.astype(np.int32)), pa.array(np.full(len(a), shared, np.int64))], ["a", "b", "need", "shared"])
+    def found(a, b, need, shared):
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(need.astype(np.int32)), pa.array(np.full(len(a), shared, np.int64))], ["a", "b", "need", "shared"])
 
-    def inner(shingle, content, need):
+    def members(shingle, content, size):
+        least = np.ceil(similarity * size - 1e-9).astype(np.int64)  # the smallest set that can link
+        return found(content, shingle, _needed(least, similarity) // 2 + 1, 0)
+
+    def inner(shingle, content, size):
         starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
         sizes = np.diff(np.r_[starts, len(shingle)])
         of = np.repeat(np.arange(len(starts)), sizes)
         large = sizes[of] > PAIRED_MEMBERS
         if large.any():
-            yield edges(content[large], content[starts[of[large]]], need[large], _MANY)
+            yield members(shingle[large], content[large], size[large])
         left, of = np.flatnonzero(~large), of[~large]
         for step in range(1, PAIRED_MEMBERS):
             same = np.flatnonzero(of[step:] == of[:-step]) if len(of) > step else of[:0]
             if not len(same):
                 break
             a, b = left[same], left[same + step]
-            yield edges(content[a], content[b], np.minimum(need[a], need[b]), 1)
+            small, big = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
+            alike = small >= similarity * big - 1e-9
+            a, b = content[a[alike]], content[b[alike]]
+            yield found(np.minimum(a, b), np.maximum(a, b), (_needed(small[alike].astype(np.int64), similarity) + 1) // 2, 1)
 
     for batch in batches:
         rows = [np.concatenate([h, c.to_numpy(zero_copy_only=False)]) for h, c in zip(held, batch.columns)]
@@ -164,14 +180,14 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if star is not None:
             more = rows[0] == star
             if more.any():
-                yield edges(rows[1][more], np.full(more.sum(), root), rows[2][more], _MANY)
+                yield members(*(r[more] for r in rows))
             rows = [r[~more] for r in rows]
         if not len(rows[0]):
             held = rows
             continue
         tail = int(np.searchsorted(rows[0], rows[0][-1]))
         if len(rows[0]) - tail > PAIRED_MEMBERS:
-            star, root, tail = rows[0][-1], rows[1][tail], len(rows[0])
+            star, tail = rows[0][-1], len(rows[0])
         held = [r[tail:] for r in rows]
         if tail:
             yield from inner(*(r[:tail] for r in rows))
@@ -301,6 +317,25 @@ def region_links(members: DataFrame, percent: float = 80, region_rows: int = REG
     return found
 
 
+def neighbourhoods(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``content``, ``region``: the distinct sets that may link with others, and which may link with one another."""
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
+    rare = docs.where("doc_id IS NOT NULL").mapInArrow(partial(_rare_shingles, similarity=similarity, frequent=frequent), "shingle long, content long, size int")
+    found = saved(
+        rare.repartition("shingle").sortWithinPartitions("shingle", "content")
+        .mapInArrow(partial(_pairs, similarity=similarity), "a long, b long, need int, shared long")
+        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"))
+        .where("shared = 0 OR shared >= need"),
+        "pairs",
+    )
+    large = found.where("shared = 0")
+    often = large.groupBy("a").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("a")
+    members = saved(large.join(often, "a").select("a", "b"), "large-shingle-regions")
+    stars = members.join(members.groupBy("b").agg(F.min("a").alias("least")), "b").select("a", F.col("least").alias("b"))
+    links = found.where("shared > 0").select("a", "b").union(stars)
+    return connected_components(links).select(F.col("node").alias("content"), F.col("component").alias("region"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` of each document.
 
@@ -311,21 +346,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     repeat an id keep a row each.  An empty table gives no rows.  Further columns
     of ``docs`` are ignored.
     """
-    spark: SparkSession = docs.sparkSession
     docs = in_small_batches(docs.select("doc_id", "text"))
     summary = saved(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, content long"), "summaries")
     copies = summary.where("doc_id IS NOT NULL AND content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
 
-    frequent = spark.sparkContext.broadcast(_frequent(docs))
-    rare = docs.where("doc_id IS NOT NULL").mapInArrow(partial(_rare_shingles, similarity=similarity, frequent=frequent), "shingle long, content long, need int")
-    pairs = (
-        rare.repartition("shingle").sortWithinPartitions("shingle", "content")
-        .mapInArrow(_pairs, "a long, b long, need int, shared long")
-        .where("a < b")
-        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("need").alias("need"))
-        .where("shared >= need")
-    )
-    regions = saved(connected_components(pairs).select(F.col("node").alias("content"), F.col("component").alias("region")), "neighbourhoods")
+    regions = saved(neighbourhoods(docs, similarity), "neighbourhoods")
     wanted = regions.join(copies, "content")
     if regions.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)

@@ -58,6 +58,19 @@ def test_same_components_as_all_pairs(spark, monkeypatch, paired):
     assert found == brute(rows)
 
 
+def test_a_common_phrase_connects_no_unrelated_texts(spark, monkeypatch):
+    """Made-up texts that have a phrase in common, too rarely to be known as frequent."""
+    monkeypatch.setattr(jaccard_join, "PAIRED_MEMBERS", 4)
+    monkeypatch.setattr(jaccard_join, "_frequent", lambda docs: (np.zeros(0, np.uint64), np.zeros(0, np.int64)))
+    rng = random.Random(3)
+    rows = [(k, " ".join(["as everyone in this town knows", *(f"w{rng.randrange(10**6)}" for _ in range(150))])) for k in range(40)]
+    rows += [(100 + k, f"{rows[0][1]} end{k}") for k in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert jaccard_join.neighbourhoods(docs).count() == 9
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {k: 0 if k >= 100 else k for k, _ in rows}
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(5, "a b c d e f", None, 1), (5, "a b c d e f", None, 1), (None, "a b c d e f", None, 1), (9, "A b c d e f", None, 1)]
     found = jaccard_join.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
