@@ -8,7 +8,10 @@ of at least ``similarity``.  The join goes from coarse to fine:
    several of those, so pairs that share too few are ruled out, and what is left
    falls into neighbourhoods.  No document meets one outside its own.  A large
    region only brings together documents that have several shingles with large
-   regions, so a common phrase connects no unrelated texts.
+   regions, so a common phrase connects no unrelated texts.  Pairs from small
+   regions are compared by profile, the numbers of shingles in each part of the
+   hash space: these bound what two sets have in common.  Otherwise chance pairs,
+   which grow faster than the table, would chain a large one into one neighbourhood.
 2. *Voronoi regions.*  A neighbourhood too large for one task is divided by
    pivot documents.  Each document goes to its nearest pivot, and also to every
    pivot that is at most twice the link distance further away: by the triangle
@@ -28,6 +31,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +41,7 @@ from brewline.llm.words import mix, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5
 PAIRED_MEMBERS = 32
+PROFILE_BITS = 7
 REGION_ROWS = 2_000
 REGION_SHINGLES = 4_000_000
 PIVOTS = 8
@@ -52,6 +57,12 @@ def _fingerprint(grams: np.ndarray) -> int:
     return int(mix(np.array([grams.sum(dtype=np.uint64) + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
+def _profile(grams: np.ndarray) -> bytes | None:
+    """How many shingles lie in each part of the hash space, a byte each; None for a set too large for bytes."""
+    counts = np.bincount((grams >> np.uint64(64 - PROFILE_BITS)).astype(np.int64), minlength=1 << PROFILE_BITS)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
 def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column("text")):
@@ -62,7 +73,12 @@ def _sets(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.Array,
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sets in _sets(batches, SHINGLE_WORDS):
         sizes = pa.array([len(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([ids, sizes, pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64())], ["doc_id", "n_shingles", "content"])
+        contents = pa.array([_fingerprint(s) if len(s) else None for s in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays([ids, sizes, contents, pa.array([_profile(s) for s in sets], pa.binary())], ["doc_id", "n_shingles", "content", "profile"])
+
+
+def _summary(docs: DataFrame) -> DataFrame:
+    return saved(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, content long, profile binary"), "summaries")
 
 
 @frees_memory
@@ -195,6 +211,17 @@ def _pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.
         yield from inner(*held)
 
 
+def _alike(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) that can link by their profiles; those without a profile stay."""
+    for batch in batches:
+        profiles = [batch.column(name) for name in ("profile_a", "profile_b")]
+        unknown = pc.or_(*(p.is_null() for p in profiles)).to_numpy(zero_copy_only=False)
+        a, b = (np.frombuffer(b"".join(p.fill_null(bytes(1 << PROFILE_BITS)).to_pylist()), np.uint8).reshape(-1, 1 << PROFILE_BITS) for p in profiles)
+        common = np.minimum(a, b).sum(1, dtype=np.int64)  # at most so many
+        union = a.sum(1, dtype=np.int64) + b.sum(1, dtype=np.int64) - common
+        yield batch.select(["a", "b"]).filter(pa.array(unknown | (common >= similarity * union - 1e-9)))
+
+
 @frees_memory
 def _wanted_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -317,8 +344,11 @@ def region_links(members: DataFrame, percent: float = 80, region_rows: int = REG
     return found
 
 
-def neighbourhoods(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``content``, ``region``: the distinct sets that may link with others, and which may link with one another."""
+def neighbourhoods(docs: DataFrame, similarity: float = 0.8, summary: DataFrame | None = None) -> DataFrame:
+    """``content``, ``region``: the distinct sets that may link with others, and which may link with one another.
+
+    summary: ``content`` and ``profile`` of the sets of ``docs``, if they are known already.
+    """
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent(docs))
     rare = docs.where("doc_id IS NOT NULL").mapInArrow(partial(_rare_shingles, similarity=similarity, frequent=frequent), "shingle long, content long, size int")
     found = saved(
@@ -332,7 +362,11 @@ def neighbourhoods(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     often = large.groupBy("a").agg(F.count("*").alias("n"), F.min("need").alias("need")).where("n >= need").select("a")
     members = saved(large.join(often, "a").select("a", "b"), "large-shingle-regions")
     stars = members.join(members.groupBy("b").agg(F.min("a").alias("least")), "b").select("a", F.col("least").alias("b"))
-    links = found.where("shared > 0").select("a", "b").union(stars)
+    profiles = (_summary(docs) if summary is None else summary).select("content", "profile").where("content IS NOT NULL").dropDuplicates(["content"])
+    pairs = found.where("shared > 0").select("a", "b")
+    for end in ("a", "b"):
+        pairs = pairs.join(profiles.select(F.col("content").alias(end), F.col("profile").alias(f"profile_{end}")), end)
+    links = pairs.mapInArrow(partial(_alike, similarity=similarity), "a long, b long").union(stars)
     return connected_components(links).select(F.col("node").alias("content"), F.col("component").alias("region"))
 
 
@@ -347,10 +381,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     of ``docs`` are ignored.
     """
     docs = in_small_batches(docs.select("doc_id", "text"))
-    summary = saved(docs.mapInArrow(_summaries, "doc_id long, n_shingles long, content long"), "summaries")
+    summary = _summary(docs)
     copies = summary.where("doc_id IS NOT NULL AND content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
 
-    regions = saved(neighbourhoods(docs, similarity), "neighbourhoods")
+    regions = saved(neighbourhoods(docs, similarity, summary), "neighbourhoods")
     wanted = regions.join(copies, "content")
     if regions.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from brewline.llm import jaccard_join
@@ -71,6 +72,35 @@ def test_a_common_phrase_connects_no_unrelated_texts(spark, monkeypatch):
     assert found == {k: 0 if k >= 100 else k for k, _ in rows}
 
 
+def test_texts_that_share_a_part_form_no_chain(spark):
+    """Made-up texts, each of which ends with the words that the next one begins with."""
+    rng = random.Random(4)
+    parts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(20)) for _ in range(61)]
+    rows = [(k, f"{parts[k]} {parts[k + 1]}") for k in range(60)]
+    rows += [(100, f"{rows[7][1]} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert jaccard_join.neighbourhoods(docs).count() == 2
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {k: 7 if k == 100 else k for k, _ in rows}
+
+
+def test_profiles_never_understate_what_sets_share():
+    rng = np.random.default_rng(5)
+    pairs = []
+    for size in (1, 5, 40, 400, 4_000, 60_000):
+        for changed in (0, size // 10, size // 9, size):
+            a = np.unique(rng.integers(0, 2**64, size, np.uint64))
+            b = np.unique(np.r_[a[changed:], rng.integers(0, 2**64, changed, np.uint64)])
+            common = len(np.intersect1d(a, b))
+            pairs.append((common >= 0.8 * (len(a) + len(b) - common), size, changed, jaccard_join._profile(a), jaccard_join._profile(b)))
+    linked, sizes, changed, a, b = zip(*pairs)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(pairs))), pa.array(sizes), pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b", "profile_a", "profile_b"])
+    kept = set(next(jaccard_join._alike(iter([batch]), 0.8)).column("a").to_pylist())
+    assert {k for k, yes in enumerate(linked) if yes} <= kept
+    assert not kept & {k for k in range(len(pairs)) if changed[k] == sizes[k] and 5 <= sizes[k] <= 400}
+    assert a[-1] is None and len(pairs) - 1 in kept
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(5, "a b c d e f", None, 1), (5, "a b c d e f", None, 1), (None, "a b c d e f", None, 1), (9, "A b c d e f", None, 1)]
     found = jaccard_join.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
