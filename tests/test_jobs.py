@@ -36,6 +36,7 @@ from brewline.sources.dimensions import (
     load_fx_rates,
     load_weather,
 )
+from brewline.sources import sinks
 from brewline.sources.landed_text import land_text_files, read_landed_text
 from brewline.sources.sales import read_sales_log, spread_over_cores, till_text_lines
 from brewline.sources.runs import latest_runs
@@ -163,6 +164,40 @@ def test_text_sink_writes_one_file(spark):
         write_text_records(records, folder)
 
 
+def test_many_tasks_write_the_single_file(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "RANGE_BYTES", 40_000, raising=False)
+    folder = fresh_dir() + "/records"
+    text = F.when(F.col("id") % 7 > 0, F.concat(F.lit(" {city=Zürich, n="), "id", F.lit("}\t")))
+    records = spark.range(20_000, numPartitions=4).select(text.alias("a.record"))
+    spark.sparkContext.setJobGroup("single-file", "single-file")
+    try:
+        write_text_records(records, folder)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    jobs = [status.getJobInfo(job) for job in status.getJobIdsForGroup("single-file")]
+    assert min(status.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) > 1
+    assert sorted(f.split("-")[0] for f in os.listdir(folder) if not f.startswith(".")) == ["_SUCCESS", "part"]
+    assert os.listdir(os.path.dirname(folder)) == ["records"]
+    want = Counter(f" {{city=Zürich, n={n}}}\t" if n % 7 else "" for n in range(20_000))
+    assert Counter(r.value for r in spark.read.text(folder).collect()) == want
+
+
+def test_text_sink_without_records(spark):
+    folder = fresh_dir() + "/records"
+    write_text_records(spark.createDataFrame([], "record string"), folder)
+    assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
+    assert spark.read.text(folder).count() == 0
+
+
+def test_failed_text_write_leaves_nothing(spark):
+    folder = fresh_dir() + "/records"
+    records = spark.range(10).select(F.when(F.col("id") == 7, F.raise_error(F.lit("made up"))).otherwise("a").alias("r"))
+    with pytest.raises(PySparkException):
+        write_text_records(records, folder)
+    assert os.listdir(os.path.dirname(folder)) == []
+
+
 def _write_till_file(folder: str, name: str, lines: list[str]) -> None:
     with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
         handle.write("\n".join(lines) + "\n")
