@@ -183,6 +183,20 @@ def test_many_tasks_write_the_single_file(spark, monkeypatch):
     assert Counter(r.value for r in spark.read.text(folder).collect()) == want
 
 
+def test_many_tasks_write_the_text_export(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sinks, "RANGE_BYTES", 100_000, raising=False)
+    spark.sparkContext.setJobGroup("text-export", "text-export")
+    try:
+        lines = FQ.sales_features_text_export(spark, sf001)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    writing = status.getJobInfo(max(status.getJobIdsForGroup("text-export")))
+    assert status.getStageInfo(max(writing.stageIds)).numTasks > 1
+    assert len(lines.inputFiles()) == 1
+    assert Counter(lines.collect()) == Counter(FQ.format_record_map(spark, sf001).collect())
+
+
 def test_text_sink_without_records(spark):
     folder = fresh_dir() + "/records"
     write_text_records(spark.createDataFrame([], "record string"), folder)
